@@ -67,14 +67,30 @@ def carry(df: DataFrame, keys: Sequence[str], order: str, values: dict[str, Colu
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, *,
                    chunk: str = CHUNK_COL) -> DataFrame:
-    """Lag by one row in ``order`` within ``keys``, stitched across chunks; NULL on the first row.
+    """Lag by one row in ``order`` within ``keys``, stitched across chunks.
 
-    ``order`` must be unique within ``keys``.
+    Adds ``name`` (NULL on the first row) and ``<name>_exists`` (false on the first row), so a
+    NULL previous value is told apart from no previous row. ``order`` must be unique within ``keys``.
     """
     wrapped = carry(df, keys, order, {name: F.struct(value.alias("v"))}, chunk=chunk, inclusive=False)
-    return wrapped.withColumn(name, F.col(name)["v"])
+    return wrapped.withColumn(f"{name}_exists", F.col(name).isNotNull()).withColumn(name, F.col(name)["v"])
 
 
 def join_lines(pairs: Column) -> Column:
     """Join an array of ``struct(line_no, line)`` in line order with newlines."""
     return F.array_join(F.transform(F.array_sort(pairs), lambda x: x["line"]), "\n")
+
+
+def dense_index(df: DataFrame, keys: Sequence[str], order: str, name: str, *, chunk: str = CHUNK_COL) -> DataFrame:
+    """1-based position of each row in ``order`` within ``keys`` (``order`` unique within ``keys``).
+
+    Numbered per chunk, then offset by the row counts of earlier chunks, so a key holding a
+    large share of the rows is still numbered by many tasks.
+    """
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(order)))
+    counts = df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, [*keys, chunk])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_offset", "_local"))
