@@ -260,12 +260,6 @@ def statement_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.statement_shapes(statements(spark, tables_dir))
 
 
-def dml_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Risky statements of the query logs, one row per statement and rule."""
-    from fleetscope.operators.audit import dml_audit as audit
-    return audit(statements(spark, tables_dir, commands=("Query",)), read_table(spark, tables_dir, "dump_lines"))
-
-
 # ----------------------------------------------------------------------------- replication and series
 
 def replication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
