@@ -485,3 +485,48 @@ def grant_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grants and revokes that move accounts from 10.% to 10.0.%."""
     current = grant_rows(spark, tables_dir)
     return gr.grant_diff(current, gr.move_hosts(current, HOST_MAP))
+
+
+# ----------------------------------------------------------------------------- log storage
+
+def log_archive(spark: SparkSession, tables_dir: str, grain: str = "hour", keep: int = 7) -> DataFrame:
+    """Store general-log records compressed in hourly (or daily) buckets, one folder per server
+    and bucket, and return the bucket manifest; buckets beyond each server's ``keep`` newest
+    are marked expired (listed, not deleted). A rerun overwrites only the buckets it writes."""
+    entries = statements(spark, tables_dir, commands=general_log.ALL_COMMANDS).where(F.col("ts").isNotNull())
+    records = entries.withColumn("bucket_start", F.date_trunc(grain, F.col("ts").cast("timestamp"))
+                                 .cast("timestamp_ntz"))
+    path = f"{output_dir(spark)}/log_archive"
+    (records.repartition("server", "bucket_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("server", "bucket_start").parquet(path))
+    from pyspark.sql import Window
+    manifest = records.groupBy("server", "bucket_start").agg(
+        F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    newest = Window.partitionBy("server").orderBy(F.col("bucket_start").desc())
+    return manifest.withColumn("expired", F.row_number().over(newest) > keep)
+
+
+THREAD_BUCKETS = 64
+
+
+def thread_log_export(spark: SparkSession, tables_dir: str, buckets: int = THREAD_BUCKETS) -> DataFrame:
+    """Regroup the general log by thread: write entries as text, grouped by thread bucket with
+    each thread's entries contiguous and in order, and report entries and first/last line per
+    thread. Threads are too many for a folder each, so they share ``buckets`` folders."""
+    entries = statements(spark, tables_dir, commands=general_log.ALL_COMMANDS)
+    order = F.struct("ts", "file", "line_no")
+    manifest = entries.groupBy("server", "thread_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min_by(F.struct("file", "line_no", "ts"), order).alias("_f"),
+        F.max_by(F.struct("file", "line_no", "ts"), order).alias("_l"))
+    bucket = F.pmod(F.xxhash64("server", "thread_id"), F.lit(buckets))
+    text = F.concat_ws("\t", F.col("server"), F.col("thread_id").cast("string"),
+                       F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("")), "command", "text")
+    (entries.withColumn("bucket", bucket).repartition(buckets, "bucket")
+     .sortWithinPartitions("server", "thread_id", "ts", "file", "line_no")
+     .select("bucket", text.alias("value")).write.partitionBy("bucket").text(new_run_dir(spark, "thread_log")))
+    return manifest.select("server", "thread_id", "entries",
+                           F.col("_f.file").alias("first_file"), F.col("_f.line_no").alias("first_line_no"),
+                           F.col("_l.file").alias("last_file"), F.col("_l.line_no").alias("last_line_no"),
+                           F.col("_f.ts").alias("first_ts"), F.col("_l.ts").alias("last_ts"))
