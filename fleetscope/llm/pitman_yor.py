@@ -56,6 +56,13 @@ class Totals(NamedTuple):
     rare_discount: float
 
 
+class Model(NamedTuple):
+    """log10 probabilities: ``logs[rows[context], word]``."""
+
+    rows: np.ndarray
+    logs: np.ndarray
+
+
 def numbered(words: list[bytes], frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
     """Number of each word (the count of frequent words if it is rare), and of its context."""
     rare = len(frequent.counts)
@@ -114,7 +121,7 @@ def predictive(counts: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np
     return (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum()) * parent) / (STRENGTH + counts.sum())
 
 
-def context_model(pairs: DataFrame, width: int, seed: int = 11) -> np.ndarray:
+def context_model(pairs: DataFrame, width: int, seed: int = 11) -> Model:
     """Averaged probabilities by context and word; contexts never seen get those of the parent.
 
     A context has at most ``width`` words, so each is one bounded group. The driver keeps the
@@ -152,12 +159,13 @@ def context_model(pairs: DataFrame, width: int, seed: int = 11) -> np.ndarray:
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         chances = np.mean([predictive(*seat(rows, draw, up, held), up) for draw, up, held in history], 0)
-        return pd.DataFrame({"context": [rows["context"].iloc[0]], "chances": [chances.astype(np.float32)]})
+        return pd.DataFrame({"context": [rows["context"].iloc[0]], "chances": [chances.astype(np.float32).tobytes()]})
 
-    model = np.tile(np.mean([up for _, up, _ in history], 0).astype(np.float32), (CONTEXTS, 1))
-    for row in pairs.groupBy("context").applyInPandas(average, "context int, chances array<float>").toLocalIterator():
-        model[row["context"]] = row["chances"]
-    return model
+    rows, tables = np.zeros(CONTEXTS, np.int64), [np.mean([up for _, up, _ in history], 0).astype(np.float32)]
+    for row in pairs.groupBy("context").applyInPandas(average, "context int, chances binary").toLocalIterator():
+        rows[row["context"]] = len(tables)
+        tables.append(np.frombuffer(row["chances"], np.float32))
+    return Model(rows, np.log10(np.stack(tables)))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -177,7 +185,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     once, twice = every[2], every[3]
     tokens, words = every[0] or 0, every[1]
     totals = Totals(tokens, words, tokens - sum(r["n"] for r in top), words - len(top), once / (once + 2 * twice) if once and twice else 0.5)
-    model = spark.sparkContext.broadcast(np.log10(context_model(stored(context_counts(texts, frequent)), len(top) + 1)))
+    model = spark.sparkContext.broadcast(context_model(stored(context_counts(texts, frequent)), len(top) + 1))
 
     names = ["doc_id", "same", "word", "n", "known", "base", "score"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -194,7 +202,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
                     is_rare = numbers == rare
                     # Rare words are looked up in the full table of counts; the document's own row has the rest.
                     out.append((doc_id, same, None, len(found), int((~is_rare).sum()), plain[numbers].sum(),
-                                model.value[contexts, numbers].sum(dtype=float)))
+                                model.value.logs[model.value.rows[contexts], numbers].sum(dtype=float)))
                     out += [(doc_id, same, w, n, 0, 0.0, 0.0) for w, n in Counter(found[i] for i in np.flatnonzero(is_rare)).items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
