@@ -126,7 +126,10 @@ def _round(units: DataFrame, block: int, number: int, last: bool, seed: int) ->
         pairs = list(zip(rows["chance"], rows["size"].astype(float)))
         # Large documents first, so that the last ones, on which the total depends, are small.
         order = sorted(range(len(pairs)), key=lambda i: -pairs[i][1] * rng.uniform(0.9, 1.1))
-        # The last round leaves its ten smallest documents to the landing phase, which then has fine weights to choose from.
+        if last:
+            # Ten documents of all sizes are left to the landing phase, which then has weights to choose from.
+            spread = {order[len(order) * i // 10] for i in range(10)}
+            order = [i for i in order if i not in spread] + sorted(spread)
         flown = order[:-10] if last else order
         settled = settle([pairs[i] for i in flown], rng) + [pairs[i][0] for i in order[len(flown):]]
         if last:
