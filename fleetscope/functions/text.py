@@ -17,8 +17,8 @@ def extract_str(col: Column, pattern: str, idx: int = 1) -> Column:
 
 
 def to_long(col: Column) -> Column:
-    """A string as a long; NULL when it is not a plain integer."""
-    return F.when(col.rlike(r"^\s*-?\d{1,18}\s*$"), F.trim(col).cast("bigint"))
+    """A string as a long; NULL when it is not a plain integer or does not fit."""
+    return F.when(col.rlike(r"^\s*-?\d+\s*$"), F.trim(col).try_cast("bigint"))
 
 
 def file_seq(file_col: Column) -> Column:

@@ -19,7 +19,7 @@ from fleetscope.operators import growth as gw
 from fleetscope.operators import partitions as pt
 from fleetscope.operators import series as se
 from fleetscope.operators import transactions as tx
-from fleetscope.plans.publish import write_partitions, write_version
+from fleetscope.plans.publish import publish_input, write_partitions, write_version
 from fleetscope.session import new_run_dir, output_dir
 from fleetscope.sources import binlog, dumps, general_log, innodb_status, replica_status
 from fleetscope.sources.tables import read_table
@@ -53,7 +53,7 @@ def binlog_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = binlog_events(spark, tables_dir)
     path = f"{output_dir(spark)}/binlog_events"
-    written = write_partitions(events.withColumn("event_date", F.to_date("ts")), path, ["server", "event_date"])
+    written = publish_input(events.withColumn("event_date", F.to_date("ts")), path, tables_dir, ["server", "event_date"])
     return written.select(*binlog.EVENT_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def general_log_statement_table(spark: SparkSession, tables_dir: str) -> DataFra
     """Build the statement table and publish it partitioned by server and day."""
     stm = statements(spark, tables_dir)
     path = f"{output_dir(spark)}/general_log_statements"
-    written = write_partitions(stm.withColumn("day", F.to_date("ts")), path, ["server", "day"])
+    written = publish_input(stm.withColumn("day", F.to_date("ts")), path, tables_dir, ["server", "day"])
     return written.select(*general_log.STATEMENT_COLUMNS)
 
 
@@ -87,16 +87,16 @@ def counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def innodb_transaction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the transaction table and publish it partitioned by server and day."""
     path = f"{output_dir(spark)}/innodb_transactions"
-    written = write_partitions(transactions(spark, tables_dir).withColumn("day", F.to_date("sample_ts")), path,
-                               ["server", "day"])
+    written = publish_input(transactions(spark, tables_dir).withColumn("day", F.to_date("sample_ts")), path,
+                            tables_dir, ["server", "day"])
     return written.select(*innodb_status.TRANSACTION_COLUMNS)
 
 
 def innodb_counter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the counter table and publish it partitioned by server and day."""
     path = f"{output_dir(spark)}/innodb_counters"
-    written = write_partitions(counters(spark, tables_dir).withColumn("day", F.to_date("sample_ts")), path,
-                               ["server", "day"])
+    written = publish_input(counters(spark, tables_dir).withColumn("day", F.to_date("sample_ts")), path,
+                            tables_dir, ["server", "day"])
     return written.select(*innodb_status.COUNTER_COLUMNS)
 
 
@@ -113,14 +113,14 @@ def primary_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replica_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the replica poll table."""
     path = f"{output_dir(spark)}/replica_polls"
-    written = write_partitions(replica_polls(spark, tables_dir), path, ["server"])
+    written = publish_input(replica_polls(spark, tables_dir), path, tables_dir, ["server"])
     return written.select(*replica_status.REPLICA_COLUMNS)
 
 
 def primary_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the primary poll table."""
     path = f"{output_dir(spark)}/primary_polls"
-    written = write_partitions(primary_polls(spark, tables_dir), path, ["server"])
+    written = publish_input(primary_polls(spark, tables_dir), path, tables_dir, ["server"])
     return written.select(*replica_status.PRIMARY_COLUMNS)
 
 
@@ -507,25 +507,20 @@ def log_archive(spark: SparkSession, tables_dir: str, grain: str = "hour", keep:
     return manifest.withColumn("expired", F.row_number().over(newest) > keep)
 
 
-THREAD_BUCKETS = 64
-
-
-def thread_log_export(spark: SparkSession, tables_dir: str, buckets: int = THREAD_BUCKETS) -> DataFrame:
-    """Regroup the general log by thread: write entries as text, grouped by thread bucket with
-    each thread's entries contiguous and in order, and report entries and first/last line per
-    thread. Threads are too many for a folder each, so they share ``buckets`` folders."""
+def thread_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regroup the general log by thread: write entries as text with each thread's entries
+    contiguous and in order over the numbered output files, and report entries and first/last
+    line per thread. A long thread is cut over several files, so no task holds all of it."""
     entries = statements(spark, tables_dir, commands=general_log.ALL_COMMANDS)
     order = F.struct("ts", "file", "line_no")
     manifest = entries.groupBy("server", "thread_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.min_by(F.struct("file", "line_no", "ts"), order).alias("_f"),
         F.max_by(F.struct("file", "line_no", "ts"), order).alias("_l"))
-    bucket = F.pmod(F.xxhash64("server", "thread_id"), F.lit(buckets))
     text = F.concat_ws("\t", F.col("server"), F.col("thread_id").cast("string"),
                        F.coalesce(F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.lit("")), "command", "text")
-    (entries.withColumn("bucket", bucket).repartition(buckets, "bucket")
-     .sortWithinPartitions("server", "thread_id", "ts", "file", "line_no")
-     .select("bucket", text.alias("value")).write.partitionBy("bucket").text(new_run_dir(spark, "thread_log")))
+    (entries.orderBy("server", "thread_id", "ts", "file", "line_no").select(text.alias("value"))
+     .write.text(new_run_dir(spark, "thread_log")))
     return manifest.select("server", "thread_id", "entries",
                            F.col("_f.file").alias("first_file"), F.col("_f.line_no").alias("first_line_no"),
                            F.col("_l.file").alias("last_file"), F.col("_l.line_no").alias("last_line_no"),

@@ -6,10 +6,12 @@ pointer written last; readers follow the pointer. This assumes one writer per ta
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], compression: str = "zstd") -> DataFrame:
@@ -23,6 +25,19 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], comp
     return df.sparkSession.read.parquet(path)
 
 
+def publish_input(df: DataFrame, path: str, source: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write the rows made from the input at ``source`` to the table at ``path`` and return just them.
+
+    Each input has its own partitions (``input``, then ``partition_by``). Rerunning an input replaces
+    its rows; those of other inputs stay, also for the same server and day. Rows are gathered by
+    partition before writing, and large partitions are split over tasks.
+    """
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    rows = df.withColumn("input", F.lit(name)).hint("rebalance", *partition_by)
+    written = write_partitions(rows, path, ["input", *partition_by])
+    return written.where(F.col("input") == name).drop("input")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").parquet(path)
