@@ -64,10 +64,11 @@ class Signer:
 
     def sign(self, values: np.ndarray) -> tuple[np.ndarray, bytes]:
         """One key per table, and two bits of each minhash."""
-        least = np.empty(self.hashes, np.uint64)
-        for i, seed in enumerate(self.seeds):
+        least = np.full(self.hashes, np.iinfo(np.uint64).max)
+        for start in range(0, len(values), 4096):
             with np.errstate(over="ignore"):
-                least[i] = ((values ^ seed) * np.uint64(0xD6E8FEB86659FD93)).min()
+                hashed = (values[start:start + 4096] ^ self.seeds[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+            np.minimum(least, hashed.min(1), out=least)
         least = mixed(least)
         entries = least.reshape(self.groups, 2, SIDE, DEPTH)
         with np.errstate(over="ignore"):

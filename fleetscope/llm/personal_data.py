@@ -35,7 +35,7 @@ KNOWN = [
     SpanKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.char_length(_digits(m)).between(10, 15), ["+"]),
 ]
 OPEN = [
-    SpanKind("name", r"(?<!\p{L})\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++){1,2}+(?!\p{L})"),
+    SpanKind("name", r"(?<!\p{L})(?!(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame)\x20)\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++){1,2}+(?!\p{L})"),
     SpanKind("number", r"(?<![0-9])[0-9][0-9\x20()./-]{5,30}[0-9](?![0-9])", lambda m: F.char_length(_digits(m)) >= 7),
 ]
 KINDS = [k.name for k in KNOWN + OPEN]
@@ -133,17 +133,17 @@ def _evidence(x: Column, prior: dict[str, float], weights: dict[str, float]) ->
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``known``, the spans of known formats, and ``votes`` on the others (see `voted`)."""
-    open_spans = with_spans(with_spans(docs, text, KNOWN, "known"), text, OPEN, "_open")
-    votes = voted(F.col(text), clear_of(F.col("_open"), F.col("known")))
-    return open_spans.withColumn("votes", F.when(F.size("_open") > 0, votes)).drop("_open")
+    """Add ``_known_spans``, the spans of known formats, and ``_open_votes`` on the others (see `voted`)."""
+    open_spans = with_spans(with_spans(docs, text, KNOWN, "_known_spans"), text, OPEN, "_open")
+    votes = voted(F.col(text), clear_of(F.col("_open"), F.col("_known_spans")))
+    return open_spans.withColumn("_open_votes", F.when(F.size("_open") > 0, votes)).drop("_open")
 
 
-def decide(scanned: DataFrame, least_chance: float = 0.9) -> DataFrame:
-    """Replace ``known`` and ``votes`` by ``personal``: the known spans and those that the trained classifier accepts."""
-    kept = [c for c in scanned.columns if c not in ("known", "votes")]
+def decide(scanned: DataFrame, least_chance: float = 0.9, into: str = "personal") -> DataFrame:
+    """Replace ``_known_spans`` and ``_open_votes`` by ``into``: the known spans and those that the trained classifier accepts."""
+    kept = [c for c in scanned.columns if c not in ("_known_spans", "_open_votes")]
     # Votes and features have few values each, so this summary stays small however many spans there are.
-    summary = scanned.where(F.size("votes") > 0).select(F.inline("votes")).groupBy("kind", *FEATURES).count()
+    summary = scanned.where(F.size("_open_votes") > 0).select(F.inline("_open_votes")).groupBy("kind", *FEATURES).count()
     rows = [r.asDict() for r in summary.collect()]
     personal = F.array().cast(SPANS)
     if rows:
@@ -151,26 +151,25 @@ def decide(scanned: DataFrame, least_chance: float = 0.9) -> DataFrame:
         for r in rows:
             counts[(r["kind"], *[r[n] for n in LABELERS])] += r["count"]
         prior, weights = classifier(rows, vote_chances(counts))
-        certain = F.filter("votes", lambda x: _evidence(x, prior, weights) >= math.log(least_chance / (1 - least_chance)))
-        personal = F.when(F.size("votes") > 0, F.transform(certain, lambda x: x["span"])).otherwise(personal)
-    return scanned.select(*kept, merged(F.col("known"), personal, KINDS).alias("personal"))
+        certain = F.filter("_open_votes", lambda x: _evidence(x, prior, weights) >= math.log(least_chance / (1 - least_chance)))
+        personal = F.when(F.size("_open_votes") > 0, F.transform(certain, lambda x: x["span"])).otherwise(personal)
+    return scanned.select(*kept, merged(F.col("_known_spans"), personal, KINDS).alias(into))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", least_chance: float = 0.9) -> DataFrame:
-    """Add ``personal``, the spans of personal data in each text, in order of start, then kind.
+def find_personal_data(docs: DataFrame, text: str = "text", least_chance: float = 0.9, into: str = "personal") -> DataFrame:
+    """Add ``into``, the spans of personal data in each text, in order of start, then kind.
 
     Kinds are ``email``, ``ip``, ``card``, ``phone``, and the judged ``name`` and ``number``, which
     never overlap the first four and need ``least_chance`` to count. Null and empty texts have no
-    spans; repeated rows are judged alike; existing columns ``personal``, ``known`` and ``votes``
-    are replaced.
+    spans; repeated rows are judged alike; an existing column ``into`` is replaced.
     """
-    return decide(scan(docs.drop("personal", "known", "votes"), text), least_chance)
+    return decide(scan(docs.drop(into), text), least_chance, into)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, such as ``<email>``."""
-    found = find_personal_data(docs, text)
-    return found.withColumn(text, masked(F.col(text), F.col("personal"))).select(*docs.columns)
+    found = find_personal_data(docs, text, into="_personal_spans")
+    return found.withColumn(text, masked(F.col(text), F.col("_personal_spans"))).select(*docs.columns)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

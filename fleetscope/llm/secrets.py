@@ -117,30 +117,29 @@ def find_secrets(docs: DataFrame, text: str = "text", false_discoveries: float =
     Kinds are ``assign`` (a value given to a password, token or key), ``access`` (cloud access
     keys), ``hex`` (24 and more hexadecimal digits) and ``random`` (other strings that pass the
     battery; those that overlap a known format are left out). Null and empty texts have none;
-    repeated rows are judged alike; existing columns ``secrets``, ``known`` and
-    ``tested`` are replaced.
+    repeated rows are judged alike; an existing column ``secrets`` is replaced.
     """
-    return decide(scan(docs.drop("secrets", "known", "tested"), text), false_discoveries)
+    return decide(scan(docs.drop("secrets"), text), false_discoveries)
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``known``, the spans of known formats, and ``tested``, the other long strings with their p-values."""
-    both = with_spans(with_spans(docs, text, KNOWN, "known"), text, [RANDOM], "_long")
-    return both.withColumn("tested", F.when(F.size("_long") > 0, tested(clear_of(F.col("_long"), F.col("known"))))).drop("_long")
+    """Add ``_known_spans``, the spans of known formats, and ``_tested_spans``, the other long strings with their p-values."""
+    both = with_spans(with_spans(docs, text, KNOWN, "_known_spans"), text, [RANDOM], "_long")
+    return both.withColumn("_tested_spans", F.when(F.size("_long") > 0, tested(clear_of(F.col("_long"), F.col("_known_spans"))))).drop("_long")
 
 
 def decide(scanned: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
-    """Replace ``known`` and ``tested`` by ``secrets``: the known spans and the strings that are random enough."""
-    strings = scanned.where(F.size("tested") > 0).select(F.inline("tested"))
+    """Replace ``_known_spans`` and ``_tested_spans`` by ``secrets``: the known spans and the strings that are random enough."""
+    strings = scanned.where(F.size("_tested_spans") > 0).select(F.inline("_tested_spans"))
     # One value per length class: at most 13.
     p_max = {r["class"]: r["p_max"] for r in thresholds(strings, false_discoveries).collect()}
     random = F.array().cast(SPANS)
     if p_max:
         limits = F.create_map(*[F.lit(x) for pair in sorted(p_max.items()) for x in pair])
-        secret = F.filter("tested", lambda x: x["p"] <= F.coalesce(limits[x["class"]], F.lit(-1.0)))
-        random = F.when(F.size("tested") > 0, F.transform(secret, lambda x: x["span"])).otherwise(random)
-    kept = [c for c in scanned.columns if c not in ("known", "tested")]
-    return scanned.select(*kept, merged(F.col("known"), random, KINDS).alias("secrets"))
+        secret = F.filter("_tested_spans", lambda x: x["p"] <= F.coalesce(limits[x["class"]], F.lit(-1.0)))
+        random = F.when(F.size("_tested_spans") > 0, F.transform(secret, lambda x: x["span"])).otherwise(random)
+    kept = [c for c in scanned.columns if c not in ("_known_spans", "_tested_spans")]
+    return scanned.select(*kept, merged(F.col("_known_spans"), random, KINDS).alias("secrets"))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
