@@ -167,8 +167,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", least_chance: float
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with each span of personal data in ``text`` replaced by its kind, such as ``<email>``."""
-    found = find_personal_data(docs, text, into="_personal_spans")
+    """``docs`` with each span of personal data in ``text`` replaced by its kind, such as ``<email>``.
+
+    The scan is stored, as both the training of the classifier and the masking read it.
+    """
+    found = decide(stored(scan(docs, text)), into="_personal_spans")
     return found.withColumn(text, masked(F.col(text), F.col("_personal_spans"))).select(*docs.columns)
 
 
