@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators import audit
 from fleetscope.operators import backups as bk
 from fleetscope.operators import changes as ch
 from fleetscope.operators import grants as gr
 from fleetscope.operators import growth as gw
 from fleetscope.operators import partitions as pt
+from fleetscope.operators import restores as rs
 from fleetscope.operators import series as se
 from fleetscope.operators import transactions as tx
 from fleetscope.plans.publish import publish_input, write_partitions, write_version
@@ -525,3 +527,44 @@ def thread_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.col("_f.file").alias("first_file"), F.col("_f.line_no").alias("first_line_no"),
                            F.col("_l.file").alias("last_file"), F.col("_l.line_no").alias("last_line_no"),
                            F.col("_f.ts").alias("first_ts"), F.col("_l.ts").alias("last_ts"))
+
+
+# ----------------------------------------------------------------------------- restores, audit, conversion
+
+def recoverable_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each full backup can be restored."""
+    return rs.recoverable_spans(_catalog(spark, tables_dir))
+
+
+def pit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which restore requests their full can serve."""
+    return rs.pit_coverage(_catalog(spark, tables_dir), read_table(spark, tables_dir, "restore_requests"))
+
+
+def restore_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The steps of every restore request that can be served."""
+    return rs.restore_chain(_catalog(spark, tables_dir), read_table(spark, tables_dir, "restore_requests"))
+
+
+def restore_to_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments at the restore target, on every server whose backups reach it."""
+    return rs.restore_to_point(_catalog(spark, tables_dir), _payments(spark, tables_dir), _changes(spark, tables_dir),
+                               "payment_id", PIT_TARGET)
+
+
+def dml_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risky statements of the query log."""
+    return audit.dml_audit(statements(spark, tables_dir), read_table(spark, tables_dir, "dump_lines"),
+                           read_table(spark, tables_dir, "table_stats"))
+
+
+def convert_schema_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the schema dumps for InnoDB; write one dump per server and the log of replaced and skipped columns."""
+    lines = read_table(spark, tables_dir, "dump_lines")
+    plan = gw.wide_column_plan(lines, 200)
+    root = new_run_dir(spark, "schema_conversion")
+    plan.write.parquet(f"{root}/columns")
+    converted = gw.convert_schema_dumps(lines, spark.read.parquet(f"{root}/columns"))
+    (converted.repartition("server").sortWithinPartitions("server", "line_no").select("server", "line")
+     .write.partitionBy("server").text(f"{root}/dumps"))
+    return converted
