@@ -1,18 +1,23 @@
 """Writing job results: idempotent partitioned tables and versioned tables with an undo log.
 
-Parquet has no transactions, so a versioned table is a folder per version plus a ``CURRENT``
-pointer written last; readers follow the pointer. This assumes one writer per table.
+Parquet has no transactions, so a versioned table is a folder per version plus a small table of
+finished versions. Each version is appended there last, and readers take the newest: they see a
+table before or after a change, never in between. This assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FINISHED = "version string, written bigint"
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], compression: str = "zstd") -> DataFrame:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
@@ -44,21 +49,28 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def write_version(new_table: DataFrame, undo: DataFrame | None, root: str) -> str:
-    """Write a new version of a table and its undo log, then point ``CURRENT`` at it."""
+    """Write a new version of a table and its undo log, then make it the current one."""
     version = uuid.uuid4().hex[:16]
     new_table.write.mode("errorifexists").parquet(f"{root}/versions/{version}/table")
     if undo is not None:
         undo.write.mode("errorifexists").parquet(f"{root}/versions/{version}/undo")
     spark = new_table.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{root}/CURRENT")
+    append_rows(spark.createDataFrame([(version, time.time_ns())], FINISHED).coalesce(1), f"{root}/finished")
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str:
-    """The version ``CURRENT`` points at."""
-    return spark.read.text(f"{root}/CURRENT").first()[0]
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest finished version; None when there is none yet."""
+    try:
+        finished = spark.read.schema(FINISHED).parquet(f"{root}/finished")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return finished.agg(F.max_by("version", "written")).first()[0]
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a versioned table."""
-    return spark.read.parquet(f"{root}/versions/{current_version(spark, root)}/table")
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a versioned table; None when there is none yet."""
+    version = current_version(spark, root)
+    return None if version is None else spark.read.parquet(f"{root}/versions/{version}/table")
