@@ -17,6 +17,7 @@ from fleetscope.operators import backups as bk
 from fleetscope.operators import changes as ch
 from fleetscope.operators import grants as gr
 from fleetscope.operators import growth as gw
+from fleetscope.operators import imports as im
 from fleetscope.operators import partitions as pt
 from fleetscope.operators import restores as rs
 from fleetscope.operators import series as se
@@ -568,3 +569,13 @@ def convert_schema_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     (converted.repartition("server").sortWithinPartitions("server", "line_no").select("server", "line")
      .write.partitionBy("server").text(f"{root}/dumps"))
     return converted
+
+
+def staged_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the listed tables; publish all targets as one new version and report old and new counts per table."""
+    rows = read_table(spark, tables_dir, "import_rows")
+    report = new_run_dir(spark, "import_reports")
+    im.import_outcomes(rows).write.parquet(report)
+    outcomes = spark.read.parquet(report)
+    write_version(im.imported_tables(rows, outcomes), None, _versioned(spark, "imported_tables"))
+    return outcomes
