@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.ordered import dense_index
@@ -143,7 +144,12 @@ def apply_undo(df: DataFrame, undos: Sequence[Undo], key: str) -> DataFrame:
         elif u.kind == "insert":
             result = result.join(u.log.select(key), key, "left_anti")
         elif u.kind == "replace":
-            raise ChangeRefused("replace undo needs the displaced rows; replay it with replace_with_undo")
+            others = [c for c in result.columns if c != key]
+            lost = [c for c in others if f"old_{c}" not in u.log.columns]
+            if lost:
+                raise ChangeRefused(f"the undo log of the replace lacks the old values of {lost}")
+            displaced = u.log.where("displaced").select(key, *[F.col(f"old_{c}").alias(c) for c in others])
+            result = result.join(u.log.select(key), key, "left_anti").unionByName(displaced)
         else:
             raise ChangeRefused(f"unknown undo kind {u.kind}")
     return flush(result)
@@ -225,9 +231,9 @@ def change_batch(df: DataFrame, changes: Sequence[Change], key: str, dry_run: bo
                  old_columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, list[Undo]]:
     """Apply ordered changes, each seeing the ones before, with an audit row per change.
 
-    A refused change discards the batch back to the last periodic commit (every
-    ``commit_every`` changes; 0 means all or nothing). A dry run applies nothing and reports
-    counts and undo logs only. Lineage is cut at each commit with ``checkpoint()`` in the
+    A change that is refused or fails discards the batch back to the last periodic commit (every
+    ``commit_every`` changes; 0 means all or nothing). A dry run returns the table as it was, with
+    the counts and undo logs of a real run. Lineage is cut at each commit with ``checkpoint()`` in the
     session's checkpoint folder. Returns ``(table, audit, undo_logs)``.
     """
     from fleetscope.session import ensure_checkpoint_dir
@@ -260,7 +266,7 @@ def change_batch(df: DataFrame, changes: Sequence[Change], key: str, dry_run: bo
             else:
                 raise ChangeRefused(f"unknown operation {ch.op}")
             affected = log.count()
-        except ChangeRefused as exc:
+        except (ChangeRefused, PySparkException) as exc:
             audit.append((seq, ch.op, ch.label, 0, f"error: {exc}"))
             failed = True
             current = committed
@@ -268,8 +274,7 @@ def change_batch(df: DataFrame, changes: Sequence[Change], key: str, dry_run: bo
             continue
         audit.append((seq, ch.op, ch.label, affected, "dry_run" if dry_run else "applied"))
         undos.append(undo)
-        if not dry_run:
-            current = new
+        current = new
         if commit_every and seq % commit_every == 0 and not dry_run:
             ensure_checkpoint_dir(spark)
             current = current.checkpoint()
@@ -278,6 +283,6 @@ def change_batch(df: DataFrame, changes: Sequence[Change], key: str, dry_run: bo
             audit = [(s, o, lb, n, "committed" if st == "applied" else st) for s, o, lb, n, st in audit]
     if failed:
         audit = [(s, o, lb, n, "rolled_back" if st == "applied" else st) for s, o, lb, n, st in audit]
-    result = committed if failed else current
+    result = df if dry_run else committed if failed else current
     audit_df = spark.createDataFrame(audit, "seq int, op string, label string, rows bigint, status string")
     return result, audit_df, undos
