@@ -75,17 +75,20 @@ def piece_finder(items: list[Item]) -> ahocorasick.Automaton:
 def leaks_in(text: str, items: list[Item], finder: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """``(item, edits, end)`` for each item that the plain text holds; the passage with the fewest edits, then the first."""
     found: dict[int, tuple[int, int]] = {}
-    seen: dict[int, int] = {}
+    seen: set[tuple[int, int]] = set()
     for last, (size, places) in finder.iter(text):
         for n, offset in places:
-            item, start = items[n], last + 1 - size - offset
-            # Hits in a window that was just compared belong to the same passage.
-            if start <= seen.get(n, -1) or found.get(n, (1,))[0] == 0:
+            item = items[n]
+            # Starts are compared in groups of neighbours, each once. An item that lacks its front starts before the text.
+            group = (last + 1 - size - offset) // (item.budget + 1)
+            if (n, group) in seen or found.get(n, (1,))[0] == 0:
                 continue
-            begin, seen[n] = max(0, start - item.budget), start + item.budget
+            seen.add((n, group))
+            start = group * (item.budget + 1)
+            begin = max(0, start - item.budget)
             edits, end = item.nearest(text[begin:start + len(item.text) + 2 * item.budget])
-            if edits <= item.budget and (n not in found or edits < found[n][0]):
-                found[n] = edits, begin + end
+            if edits <= item.budget:
+                found[n] = min(found.get(n, (edits, begin + end)), (edits, begin + end))
     return [(items[n].item_id, *x) for n, x in sorted(found.items())]
 
 

@@ -65,6 +65,25 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(corpus(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_cut_at_the_front_or_after_a_stray_piece_are_found():
+    rng = random.Random(12)
+    text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20))
+    item = decontamination.Item(7, text, 0.05)
+    finder = decontamination.piece_finder([item])
+    for cut in range(1, item.budget + 1):
+        assert decontamination.leaks_in(text[cut:] + " and more", [item], finder) == [(7, cut, len(text) - cut)]
+    # The item's first piece stands again in its middle, and all pieces before that are changed.
+    first = text[:len(text) // (item.budget + 1)]
+    item = decontamination.Item(8, text[:70] + first + text[70:], 0.05)
+    (_, _), *pieces = item.pieces()
+    changed = list(item.text)
+    for at in [0, *[offset for offset, _ in pieces if offset < 70]]:
+        changed[at] = "X"
+    edits = changed.count("X")
+    assert edits <= item.budget
+    assert decontamination.leaks_in("".join(changed), [item], decontamination.piece_finder([item])) == [(8, edits, len(item.text))]
+
+
 def test_edit_search_equals_the_textbook_table():
     rng = random.Random(4)
     for _ in range(200):
