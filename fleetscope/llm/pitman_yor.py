@@ -1,171 +1,171 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-The model sees a text as words. What follows a word depends on its last byte, which carries much
-of the grammar; every such context is a Chinese restaurant whose customers are the next words.
-All contexts share one parent: each table of a context sends one customer there, so a word that
-is frequent anywhere becomes likelier everywhere. How the customers sit isn't observed. Gibbs
-sampling draws the number of tables of each word in each context given all others, again and
-again, and the predictive probabilities of the later draws are averaged.
-
-Contexts tell apart the most frequent words and treat all others as one word, "rare". Which rare
-word it is comes from a restaurant of their own, which covers the whole vocabulary. Word counts
-are taken over all training texts.
+The model sees a text as words. What comes next depends on the two words before. Every such context
+is a Chinese restaurant whose customers are the next words. Each table of a restaurant sends one
+customer to the restaurant of the context without its first word, and so on up to the one without
+any context: what follows a rare context is judged by what follows shorter ones. How the customers
+sit isn't observed. Gibbs sampling draws the number of tables of each word in each context given
+all others, again and again, and the predictive probabilities of the later draws are averaged.
+
+All restaurants of one context length are one table with a row for each context and word. Words
+are known by a 64-bit hash, so nothing limits how many there are.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fleetscope.llm.language_id import fold
 from fleetscope.llm.storage import stored
-from fleetscope.llm.words import words_of
+from fleetscope.llm.words import word_hashes, words_of
 
-FREQUENT = 65_536
-# Contexts: the last byte of the word before, or 256 at the start of a text.
-START, CONTEXTS = 256, 257
-# With a discount of one half, the odds of a second table have a closed form (see `draw_tables`).
+# The word and those before it. A row of level k has the last k of them; all but the word are its context.
+GRAM = ["before_2", "before_1", "word"]
+# With a discount of one half, the odds of a second table have a closed form (see `tables_of`).
 DISCOUNT, STRENGTH = 0.5, 1.0
 BURN_IN, DRAWS = 3, 4
-# The word that ends every text; no real word is empty.
+KEPT = range(BURN_IN, BURN_IN + DRAWS)
+# The word that ends every text; no real word is empty. Before the first word stands START.
 END = b""
+START = 0
 
 
-class Frequent(NamedTuple):
-    """The frequent words with their numbers, and their counts by number."""
+def grams(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``doc_id, same, before_2, before_1, word`` for every word and the end of each text; ``same`` is equal for equal texts."""
+    names = ["doc_id", "same", *GRAM]
 
-    numbers: dict[bytes, int]
-    counts: np.ndarray
-
-
-class Totals(NamedTuple):
-    """Training tokens, distinct words, and tokens, words and discount of the rare ones."""
-
-    tokens: int
-    words: int
-    rare_tokens: int
-    rare_words: int
-    rare_discount: float
-
-
-class Model(NamedTuple):
-    """log10 probabilities: ``logs[rows[context], word]``."""
-
-    rows: np.ndarray
-    logs: np.ndarray
-
-
-def numbered(words: list[bytes], frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each word (the count of frequent words if it is rare), and of its context."""
-    rare = len(frequent.counts)
-    numbers = np.fromiter((frequent.numbers.get(w, rare) for w in words), np.int64, len(words))
-    contexts = np.fromiter((w[-1] for w in words[:-1]), np.int64, len(words) - 1)
-    return numbers, np.concatenate([[START], contexts])
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts (column ``text``), the end of each text included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-            counts[END] += batch.num_rows
-            if len(counts) > 500_000:
-                yield _table(counts)
-                counts = Counter()
-        yield _table(counts)
-
-    return texts.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _table(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())], ["word", "n"])
-
-
-def context_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``context, word, n``: how often each frequent word, or any rare one, follows each context."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        width = len(frequent.value.counts) + 1
-        counts = np.zeros(CONTEXTS * width, np.int32)
-        for batch in batches:
-            for text in batch["text"]:
-                numbers, contexts = numbered([*words_of(text), END], frequent.value)
-                np.add.at(counts, contexts * width + numbers, 1)
-        at = np.flatnonzero(counts)
-        yield pd.DataFrame({"context": at // width, "word": at % width, "n": counts[at]})
-
-    return texts.select("text").mapInPandas(run, "context int, word int, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
-
-
-def draw_tables(counts: np.ndarray, parent: np.ndarray, tables: float, rng: np.random.Generator) -> np.ndarray:
-    """Gibbs step for one restaurant: tables of each word, given its customers and all ``tables`` of the restaurant.
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                texts = [[*words_of(value.as_py()), END] for value in part.column(2)]
+                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+                words = word_hashes([w for words in texts for w in words]).view(np.int64)
+                place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                before = [np.where(place >= back, np.roll(words, back), START) for back in range(len(GRAM) - 1, 0, -1)]
+                rows = pa.array(np.repeat(np.arange(len(texts)), sizes))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), part.column(1).take(rows), *map(pa.array, [*before, words])], names)
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("same"), F.col(text)).mapInArrow(
+        run, ", ".join(f"{n} bigint" for n in names))
+
+
+def poisson(chance: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """The Poisson value below which a share ``chance`` lies; for means over 50 from the normal distribution's cube-root form."""
+    out = np.zeros(len(mean), np.int64)
+    small = mean <= 50
+    term = np.exp(-mean[small])
+    below, value = term.copy(), np.zeros(len(term), np.int64)
+    for k in range(1, 150):
+        more = chance[small] > below
+        if not more.any():
+            break
+        value += more
+        term = term * mean[small] / k
+        below += term
+    out[small] = value
+    if not small.all():
+        m, odds = mean[~small], np.log(chance[~small] / (1 - chance[~small]))
+        # The logistic curve of `odds` / 1.702 follows the normal one within a hundredth.
+        out[~small] = np.maximum(m * (1 - 1 / (9 * m) + odds / 1.702 / (3 * np.sqrt(m))) ** 3, 0)
+    return out
+
+
+@F.pandas_udf(DoubleType())
+def tables_of(customers: pd.Series, parent: pd.Series, tables: pd.Series, key: pd.Series) -> pd.Series:
+    """Gibbs step: tables of a word, given its customers, its chance one level up and all ``tables`` of the restaurant.
 
     For n > 1 customers and a discount of one half, two tables are ``2 * (strength + tables / 2) *
     parent`` times as likely as one; further tables follow nearly as in a Poisson distribution.
+    ``key`` is the hash that stands for chance, so that a repeated task draws the same.
     """
-    mean = np.where(counts > 1, 2 * (STRENGTH + DISCOUNT * tables) * parent, 0.0)
-    return np.minimum(1 + rng.poisson(mean), counts)
+    chance = ((key.to_numpy().view(np.uint64) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+    mean = np.where(customers > 1, 2 * (STRENGTH + DISCOUNT * tables) * parent, 0.0)
+    return pd.Series(np.minimum(1.0 + poisson(chance, mean), customers))
 
 
-def predictive(counts: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Probability of each word next, given how the customers sit."""
-    return (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum()) * parent) / (STRENGTH + counts.sum())
+def beside(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``others``, which has one row for each value of ``on``, or just one row."""
+    return rows.join(others, on, "left") if on else rows.crossJoin(F.broadcast(others))
 
 
-def context_model(pairs: DataFrame, width: int, seed: int = 11) -> Model:
-    """Averaged probabilities by context and word; contexts never seen get those of the parent.
+def seatings(levels: dict[int, DataFrame], even: float) -> dict[int, DataFrame]:
+    """Customers ``c<draw>`` and tables ``t<draw>`` of each kept draw, for all rows that occur more than once.
 
-    A context has at most ``width`` words, so each is one bounded group. The driver keeps the
-    parent: one number per word.
+    ``levels`` have ``n``, how often a row occurs, and ``sure``, the customers from rows one level down
+    that occur once. A row that occurs once has one customer at one table in every draw.
     """
-    parent, tables = np.full(width, 1 / width), np.zeros(CONTEXTS)
-    history: list[tuple[int, np.ndarray, np.ndarray]] = []
-
-    def seat(rows: pd.DataFrame, draw: int, parent: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context, counts = int(rows["context"].iloc[0]), np.zeros(width, np.int64)
-        counts[rows["word"]] = rows["n"]
-        total = tables[context] or len(rows)
-        return counts, np.where(counts > 0, draw_tables(counts, parent, total, np.random.default_rng([seed, draw, context])), 0)
-
-    def sitting(draw: int, parent: np.ndarray, tables: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def sit(rows: pd.DataFrame) -> pd.DataFrame:
-            seats = seat(rows, draw, parent, tables)[1]
-            at = np.flatnonzero(seats)
-            return pd.DataFrame({"context": rows["context"].iloc[0], "word": at, "tables": seats[at]})
-
-        return sit
-
+    # Restaurants start with one table for each word, and words with even chances.
+    state, alone = {}, {}
+    for k, rows in levels.items():
+        context = GRAM[-k:-1]
+        sizes = rows.where("n > 0").groupBy(*context).agg(F.count_if(F.col("n") == 1).alias("alone"), F.count("*").cast("double").alias("tables"))
+        alone[k] = stored(sizes)
+        state[k] = stored(beside(rows.where("n > 1"), alone[k], context).withColumn("parent", F.lit(even)))
     for draw in range(BURN_IN + DRAWS):
-        if draw >= BURN_IN:
-            history.append((draw, parent, tables))
-        sent = pairs.groupBy("context").applyInPandas(sitting(draw, parent, tables), "context int, word int, tables bigint")
-        rows = sent.groupingSets([["context"], ["word"]], "context", "word").agg(F.grouping_id().alias("by"), F.sum("tables").alias("tables")).toPandas()
-        by_word, by_context = rows[rows["by"] == 2], rows[rows["by"] == 1]
-        arrived, tables = np.zeros(width, np.int64), np.zeros(CONTEXTS)
-        arrived[by_word["word"].astype(int)] = by_word["tables"]
-        tables[by_context["context"].astype(int)] = by_context["tables"]
-        even = np.full(width, 1 / width)
-        above = np.where(arrived > 0, draw_tables(arrived, even, (arrived > 0).sum(), np.random.default_rng([seed, draw])), 0)
-        parent = predictive(arrived, above, even)
-
-    def average(rows: pd.DataFrame) -> pd.DataFrame:
-        chances = np.mean([predictive(*seat(rows, draw, up, held), up) for draw, up, held in history], 0)
-        return pd.DataFrame({"context": [rows["context"].iloc[0]], "chances": [chances.astype(np.float32).tobytes()]})
-
-    rows, tables = np.zeros(CONTEXTS, np.int64), [np.mean([up for _, up, _ in history], 0).astype(np.float32)]
-    for row in pairs.groupBy("context").applyInPandas(average, "context int, chances binary").toLocalIterator():
-        rows[row["context"]] = len(tables)
-        tables.append(np.frombuffer(row["chances"], np.float32))
-    return Model(rows, np.log10(np.stack(tables)))
+        sent, seated = None, {}
+        for k in sorted(levels, reverse=True):
+            rows = state[k]
+            if sent is None:
+                rows = rows.withColumn("c", F.col("n").cast("double"))
+            else:
+                rows = rows.join(sent, GRAM[-k:], "left").withColumn("c", F.col("sure") + F.coalesce("sent", F.lit(0.0))).drop("sent")
+            key = F.xxhash64(F.lit(draw), *GRAM[-k:])
+            seated[k] = stored(rows.withColumn("t", tables_of("c", "parent", "tables", key)).drop("tables", "parent"))
+            sent = seated[k].groupBy(*GRAM[1 - k:]).agg(F.sum("t").alias("sent")) if k > 1 else None
+        above = None
+        for k in sorted(levels):
+            context = GRAM[-k:-1]
+            totals = seated[k].groupBy(*context).agg(F.sum("c").alias("customers"), F.sum("t").alias("tables"))
+            rows = beside(seated[k], totals, context).withColumns({x: F.col(x) + F.col("alone") for x in ("customers", "tables")})
+            rows = rows.withColumn("parent", F.lit(even)) if above is None else rows.join(above, GRAM[1 - k:], "left")
+            chance = predictive(F.col("c"), F.col("t"), F.col("customers"), F.col("tables"), F.col("parent"))
+            kept = {f"{x}{draw}": F.col(x) for x in "ct"} if draw in KEPT else {}
+            state[k] = stored(rows.withColumns(kept | {"chance": chance}).drop("c", "t", "customers"))
+            above = state[k].select(*GRAM[-k:], F.col("chance").alias("parent"))
+            state[k] = state[k].drop("chance")
+    return state
+
+
+def predictive(customers: Column, tables: Column, all_customers: Column, all_tables: Column, parent: Column) -> Column:
+    """Chance of a word next, given how the customers of its restaurant sit."""
+    return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * all_tables) * parent) / (STRENGTH + all_customers)
+
+
+def gram_chances(counts: DataFrame, words: int) -> DataFrame:
+    """Add ``seen``, how often the word occurs anywhere, and ``chance``, its averaged probability after its context.
+
+    ``counts`` has ``n`` for each gram; those to be judged that never occur have 0. ``words`` are the known ones.
+    """
+    levels = {len(GRAM): counts.withColumn("sure", F.lit(0))}
+    for k in range(len(GRAM) - 1, 0, -1):
+        below = levels[k + 1]
+        levels[k] = stored(below.groupBy(*GRAM[-k:]).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("sure")))
+    # One more than the known words, for all others together.
+    even = 1 / (words + 1)
+    state, above = seatings(levels, even), None
+    for k in sorted(levels):
+        context, names = GRAM[-k:-1], [f"{x}{draw}" for draw in KEPT for x in "ct"]
+        rows = levels[k].drop("sure").join(state[k].select(*GRAM[-k:], *names), GRAM[-k:], "left")
+        rows = rows.withColumns({x: F.coalesce(x, F.col("n").cast("double")) for x in names})
+        totals = rows.where("n > 0").groupBy(*context).agg(*[F.sum(x).alias(f"all_{x}") for x in names])
+        rows = beside(rows, totals, context)
+        if above is None:
+            rows = rows.withColumns({"seen": F.col("n")} | {f"p{draw}": F.lit(even) for draw in KEPT})
+        else:
+            rows = rows.join(above, GRAM[1 - k:], "left")
+        zero = F.lit(0.0)
+        chances = {f"p{d}": predictive(F.col(f"c{d}"), F.col(f"t{d}"), F.coalesce(f"all_c{d}", zero), F.coalesce(f"all_t{d}", zero), F.col(f"p{d}"))
+                   for d in KEPT}
+        above = rows.select(*GRAM[-k:], "seen", *[p.alias(name) for name, p in chances.items()])
+    return above.select(*GRAM, "seen", (sum(F.col(f"p{draw}") for draw in KEPT) / DRAWS).alias("chance"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -176,52 +176,18 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     that occur in ``training`` (same columns). A null or empty text is just its end. Equal rows give
     one result. Without training texts every word is unknown, with probability one.
     """
-    spark = docs.sparkSession
-    texts = training.select(F.col(text).alias("text"))
-    counts = stored(word_counts(texts))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = spark.sparkContext.broadcast(Frequent({r["word"].encode(): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], np.int64)))
-    every = counts.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    once, twice = every[2], every[3]
-    tokens, words = every[0] or 0, every[1]
-    totals = Totals(tokens, words, tokens - sum(r["n"] for r in top), words - len(top), once / (once + 2 * twice) if once and twice else 0.5)
-    model = spark.sparkContext.broadcast(context_model(stored(context_counts(texts, frequent)), len(top) + 1))
-
-    names = ["doc_id", "same", "word", "n", "known", "base", "score"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rare = frequent.value, len(frequent.value.counts)
-        plain = np.append(np.log10((known.counts + 1) / (totals.tokens + totals.words + 1)), 0.0)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                out: list[tuple] = []
-                for doc_id, same, value in zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns)):
-                    found = [*words_of(value), END]
-                    numbers, contexts = numbered(found, known)
-                    is_rare = numbers == rare
-                    # Rare words are looked up in the full table of counts; the document's own row has the rest.
-                    out.append((doc_id, same, None, len(found), int((~is_rare).sum()), plain[numbers].sum(),
-                                model.value.logs[model.value.rows[contexts], numbers].sum(dtype=float)))
-                    out += [(doc_id, same, w, n, 0, 0.0, 0.0) for w, n in Counter(found[i] for i in np.flatnonzero(is_rare)).items()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
-
-    parts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("same"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id bigint, same bigint, word string, n bigint, known bigint, base double, score double")
-    # Rows without a word get one of their own, which no text has, so that they spread over all tasks.
-    keyed = parts.withColumn("key", F.coalesce("word", F.concat(F.lit(" "), F.col("doc_id").cast("string"), F.lit(" "))))
-    joined = keyed.join(counts.select(F.col("word").alias("key"), F.col("n").alias("count")), "key", "left")
-    is_word, count = F.col("word").isNotNull(), F.coalesce("count", F.lit(0))
-    fresh = (STRENGTH + totals.rare_discount * totals.rare_words) / (totals.rare_words + 1)
-    chance = (F.greatest(count - totals.rare_discount, F.lit(0.0)) + fresh) / (STRENGTH + totals.rare_tokens)
-    rows = joined.select(
-        "doc_id", "same", F.when(is_word, 0).otherwise(1).alias("copies"), F.when(is_word, 0).otherwise(F.col("n")).alias("tokens"),
-        F.when(is_word & (count > 0), F.col("n")).otherwise(F.col("known")).alias("known"),
-        F.when(is_word, F.col("n") * F.log10((count + 1) / F.lit(float(totals.tokens + totals.words + 1)))).otherwise(F.col("base")).alias("base"),
-        F.when(is_word, F.col("n") * F.log10(chance)).otherwise(F.col("score")).alias("score"))
-    sums = rows.groupBy("doc_id", "same").agg(*[F.sum(c).alias(c) for c in ("copies", "tokens", "known", "base", "score")])
+    asked = grams(docs, text)
+    both = grams(training, text).select(*GRAM, F.lit(1).alias("n")).unionByName(asked.select(*GRAM, F.lit(0).alias("n")))
+    counts = stored(both.groupBy(*GRAM).agg(F.sum("n").alias("n")))
+    tokens = counts.agg(F.sum("n")).first()[0] or 0
+    words = counts.where("n > 0").select("word").distinct().count()
+    chances = gram_chances(counts, words)
+    end = int(word_hashes([END]).view(np.int64)[0])
+    sums = asked.join(chances, GRAM).groupBy("doc_id", "same").agg(
+        F.count_if(F.col("word") == end).alias("copies"), F.count("*").alias("tokens"), F.count_if(F.col("seen") > 0).alias("known"),
+        F.sum(F.log10((F.col("seen") + 1) / F.lit(float(tokens + words + 1)))).alias("base"), F.sum(F.log10("chance")).alias("score"))
     return sums.select("doc_id", (F.col("tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
-                       (F.col("known") / F.col("copies")).cast("bigint").alias("n_known"), F.lit(totals.tokens).cast("bigint").alias("train_tokens"),
+                       (F.col("known") / F.col("copies")).cast("bigint").alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
                        (F.col("base") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"))
 
 

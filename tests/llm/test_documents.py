@@ -156,3 +156,27 @@ def test_word_scores_and_perplexity(spark):
     assert found[0].train_tokens == counts.total() and found[60].n_tokens == 1 and found[61].n_known == 1
     held_out = [found[i] for i in range(40, 60)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_scores_know_which_word_follows_which(spark):
+    rng = random.Random(10)
+    pairs = [(f"{i}e", f"{i}s") for i in range(30)]
+    text = lambda chosen: " ".join(w for pair in chosen for w in pair)
+    held_out = rng.choices(pairs, k=20)
+    swapped = [(a, held_out[i - 1][1]) for i, (a, _) in enumerate(held_out)]
+    docs = corpus(spark, [*[text(rng.choices(pairs, k=20)) for _ in range(60)], text(held_out), text(swapped)])
+    found = {r.doc_id: r for r in pitman_yor.score_texts(docs, docs.where("doc_id < 60")).collect()}
+    assert abs(found[60].base_score - found[61].base_score) < 1e-6
+    assert found[60].score > found[61].score + 10
+
+
+def test_chances_of_all_words_after_a_context_add_up_to_one(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(6)]
+    training = corpus(spark, [" ".join(rng.choices(words, [9, 5, 3, 2, 1, 1], k=30)) for _ in range(20)])
+    asked = corpus(spark, [f"w0 w1 {w}" for w in [*words, "new"]] + ["w0 w1"])
+    found = pitman_yor.grams(asked).select(*pitman_yor.GRAM, F.lit(0).alias("n"))
+    counts = pitman_yor.grams(training).select(*pitman_yor.GRAM, F.lit(1).alias("n")).union(found).groupBy(*pitman_yor.GRAM).agg(F.sum("n").alias("n"))
+    w0, w1 = (int(x) for x in pitman_yor.word_hashes([b"w0", b"w1"]).view("int64"))
+    chances = pitman_yor.gram_chances(counts, len(words) + 1).where((F.col("before_2") == w0) & (F.col("before_1") == w1))
+    assert abs(chances.agg(F.sum("chance")).first()[0] - 1) < 1e-9
