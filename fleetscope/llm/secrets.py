@@ -1,15 +1,20 @@
 """Credentials in texts: known formats, and strings too random to be written language.
 
-Known formats are found by pattern. Any other long unbroken string is put through a battery of
-randomness tests. For each test, the null hypothesis is that the string is ordinary: its symbols
-are as unevenly used as in written text, or their order is as regular as in a listed alphabet. A
-string is a secret only if every test rejects that, so its p-value is the largest of the three.
-Long strings can reject more easily than short ones; false discoveries are therefore controlled
-within each class of lengths (Benjamini-Hochberg), over the strings of all documents.
+Known formats are found by pattern. Any other long unbroken string is tested for randomness. The null
+hypothesis is that the string is ordinary: its symbols follow each other as in the words of all the
+texts, or regularly, as in a listed alphabet or a repeated pattern. A string is a secret only if
+every one of these is rejected. The test compares how likely the string is if ordinary with how
+likely it is if all symbols have even chances. An ordinary string is x times likelier as a random
+one with a chance of 1 / x at most, so this ratio is a p-value at any length, and 20 symbols suffice.
+False discoveries are controlled within each class of lengths (Benjamini-Hochberg), over the
+strings of all documents.
 """
 
 from __future__ import annotations
 
+import math
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,53 +33,65 @@ KINDS = [*[k.name for k in KNOWN], RANDOM.name]
 # Alphabets from narrow to wide: a string's encoding is the first that has all its symbols.
 ENCODINGS = {"hex": ("^[0-9a-fA-F]+$", 16), "base32": ("^[A-Z2-7]+=*$", 32), "base36": ("^([0-9a-z]+|[0-9A-Z]+)$", 36),
              "base64": ("^.*$", 64)}
-# Chance that two letters of a written text are equal; for random symbols it is 1 / alphabet.
-TEXT_COLLISION = 0.065
-# Correlation of neighbours, and share of missing or surplus runs, that count as a regular order.
-REGULAR = 0.75
-
-
-def normal_tail(z: Column) -> Column:
-    """Chance that a standard normal value is below ``z`` (logistic approximation, error under 0.0002)."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
-
-
-def tested(spans: Column) -> Column:
-    """``struct(span, class, p)`` per span, where p is the chance that an ordinary string looks as random.
-
-    p is the largest of a chi-squared, a runs and a serial correlation test. Each step below adds
-    what the next ones use.
-    """
+# What pairs are made of; any sign counts as the "-" that also stands around words.
+SYMBOLS = "-" + string.ascii_lowercase + string.ascii_uppercase + string.digits
+SIGNS = "+/_=-"
+# Longest word to learn from: longer ones may be secrets.
+WORD = 19
+# Chance that a regular string goes on regularly, and the longest pattern it may repeat.
+REGULAR, PATTERN = 0.9, 16
+
+
+def pair_chances(docs: DataFrame, text: str = "text") -> list[float]:
+    """Natural logarithms of the chance of each symbol after each other one, in the order of `SYMBOLS`, from all words."""
+    words = docs.select(F.explode(F.split(text, "[^A-Za-z0-9]+")).alias("word")).where(F.char_length("word").between(1, WORD)).groupBy("word").count()
+    places = F.sequence(F.lit(1), F.char_length("word") + 1)
+    pairs = words.select("count", F.explode(F.transform(places, lambda i: F.substring(F.concat(F.lit("-"), "word", F.lit("-")), i, 2))).alias("pair"))
+    seen = {r["pair"]: r["n"] for r in pairs.groupBy("pair").agg(F.sum("count").alias("n")).collect()}
+    kinds = ["-", string.ascii_lowercase, string.ascii_uppercase, string.digits]
+    kind = {c: k for k in kinds for c in k}
+    logs = []
+    for a in SYMBOLS:
+        # Before anything is seen, nine in ten symbols are of the same kind as the one before; a word starts with any kind.
+        before = [(0.25 if a == "-" else 0.9 if kind[a] == kind[b] else 0.1 / 3) / len(kind[b]) for b in SYMBOLS]
+        counts = [seen.get(a + b, 0) for b in SYMBOLS]
+        logs += [math.log((n + 10 * p) / (sum(counts) + 10)) for n, p in zip(counts, before)]
+    return logs
+
+
+def tested(spans: Column, pairs: list[float]) -> Column:
+    """``struct(span, class, p)`` per span, where p is the chance that an ordinary string looks as random."""
+    logs = F.split(F.lit(",".join(map(repr, pairs))), ",").cast("array<double>")
     symbols = F.transform(spans, lambda s: F.struct(
-        s.alias("span"), _alphabet(s["text"]).alias("size"), F.char_length(s["text"]).cast("double").alias("n"),
-        F.transform(F.filter(F.split(s["text"], ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double")).alias("codes")))
-    averaged = F.transform(symbols, lambda x: F.struct(
-        x["span"], x["size"], x["n"], x["codes"], (_total(x["codes"]) / x["n"]).alias("mean"),
-        _chi_squared(x["codes"], x["size"], x["n"]).alias("chi2")))
-    centred = F.transform(averaged, lambda x: F.struct(
-        x["span"], x["size"], x["n"], x["chi2"], F.transform(x["codes"], lambda c: c - x["mean"]).alias("around")))
-    moments = F.transform(centred, lambda x: F.struct(
-        x["span"], x["size"], x["n"], x["chi2"],
-        _total(F.transform(x["around"], lambda c: c * c)).alias("spread"),
-        _total(F.transform(x["around"], lambda c: F.when(c >= 0, 1.0).otherwise(0.0))).alias("above"),
-        F.zip_with(F.slice(x["around"], F.lit(1), F.size(x["around"]) - 1), F.slice(x["around"], F.lit(2), F.size(x["around"]) - 1),
-                   lambda a, b: F.struct((a * b).alias("product"), F.when((a < 0) != (b < 0), 1.0).otherwise(0.0).alias("turn"))
-                   ).alias("pairs")))
-    tests = F.transform(moments, lambda x: F.struct(
-        x["span"], x["n"], x["spread"], _looks_uniform(x["chi2"], x["size"], x["n"]).alias("uniform"),
-        F.abs(_total(F.transform(x["pairs"], lambda p: p["product"])) / F.greatest(x["spread"], F.lit(1e-9))).alias("serial"),
-        F.abs(_total(F.transform(x["pairs"], lambda p: p["turn"])) / F.greatest(
-            2 * x["above"] * (x["n"] - x["above"]) / x["n"], F.lit(1e-9)) - 1).alias("runs")))
-    return F.transform(tests, lambda x: F.struct(
+        s.alias("span"), F.log(_alphabet(s["text"]).cast("double")).alias("even"), F.char_length(s["text"]).alias("n"),
+        F.transform(F.filter(F.split(s["text"], ""), lambda c: c != ""), lambda c: F.struct(
+            F.ascii(c).alias("code"), F.greatest(F.instr(F.lit(SYMBOLS), c), F.lit(1)).alias("place"))).alias("codes")))
+    placed = F.transform(symbols, lambda x: F.struct(
+        x["span"], x["even"], x["n"], F.transform(x["codes"], lambda c: c["code"]).alias("codes"), F.transform(x["codes"], lambda c: c["place"]).alias("places")))
+    stepped = F.transform(placed, lambda x: F.struct(
+        x["span"], x["even"], x["n"], x["codes"],
+        F.zip_with(F.slice(x["codes"], F.lit(1), x["n"] - 1), F.slice(x["codes"], F.lit(2), x["n"] - 1), lambda a, b: b - a).alias("steps"),
+        _total(F.zip_with(F.concat(F.array(F.lit(1)), F.slice(x["places"], F.lit(1), x["n"] - 1)), x["places"],
+                          lambda a, b: F.get(logs, (a - 1) * len(SYMBOLS) + b - 1) - F.when(b == 1, math.log(len(SIGNS))).otherwise(0.0))).alias("words")))
+    return F.transform(stepped, lambda x: F.struct(
         x["span"], length_class(x["n"]).alias("class"),
-        F.when(x["spread"] > 0, F.greatest(x["uniform"], normal_tail((F.greatest(x["serial"], x["runs"]) - REGULAR) * F.sqrt(x["n"]))))
-        .otherwise(1.0).alias("p")))
+        # Any of the encodings may be the right one, hence their number.
+        F.exp(F.least(F.lit(0.0), math.log(len(ENCODINGS)) + F.greatest(
+            x["words"] + x["n"] * x["even"], _regular(x["steps"], 1, x["even"]),
+            *[_regular(x["codes"], back, x["even"]) for back in range(1, PATTERN + 1)]))).alias("p")))
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _regular(values: Column, back: int, even: Column) -> Column:
+    """How much likelier (logarithm) the values are if most equal the one ``back`` places before than if all have even chances."""
+    rest = F.size(values) - back
+    same = _total(F.zip_with(F.slice(values, F.lit(1), rest), F.slice(values, F.lit(back + 1), rest), lambda a, b: F.when(a == b, 1.0).otherwise(0.0)))
+    return same * (math.log(REGULAR) + even) + (rest - same) * math.log(1 - REGULAR)
+
+
 def _alphabet(text: Column) -> Column:
     size = F.lit(64)
     for pattern, symbols in reversed(ENCODINGS.values()):
@@ -82,20 +99,9 @@ def _alphabet(text: Column) -> Column:
     return size
 
 
-def _chi_squared(codes: Column, size: Column, n: Column) -> Column:
-    squares = F.transform(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda x: x == c)), F.lit(2.0)))
-    return _total(squares) * size / n - n
-
-
-def _looks_uniform(chi2: Column, size: Column, n: Column) -> Column:
-    """Chance of so small a chi-squared in written text, which repeats its letters more than chance does."""
-    shift = (n - 1) * (size * F.greatest(F.lit(TEXT_COLLISION), 2.0 / size) - 1)
-    return normal_tail((chi2 - (size - 1) - shift) / F.sqrt(2 * (size - 1) + 4 * shift))
-
-
 def length_class(length: Column) -> Column:
     """Strings of 20 to 31 symbols, 32 to 63, 64 to 127 and so on up to 2^16 and more."""
-    return F.least(F.greatest(F.floor(F.log2(length)), F.lit(4)), F.lit(16)).cast("int")
+    return F.least(F.greatest(F.floor(F.log2(length.cast("double"))), F.lit(4)), F.lit(16)).cast("int")
 
 
 def thresholds(strings: DataFrame, false_discoveries: float) -> DataFrame:
@@ -116,7 +122,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_discoveries: float =
 
     Kinds are ``assign`` (a value given to a password, token or key), ``access`` (cloud access
     keys), ``hex`` (24 and more hexadecimal digits) and ``random`` (other strings that pass the
-    battery; those that overlap a known format are left out). Null and empty texts have none;
+    test; those that overlap a known format are left out). Null and empty texts have none;
     repeated rows are judged alike; an existing column ``secrets`` is replaced.
     """
     return decide(scan(docs.drop("secrets"), text), false_discoveries)
@@ -125,7 +131,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_discoveries: float =
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_known_spans``, the spans of known formats, and ``_tested_spans``, the other long strings with their p-values."""
     both = with_spans(with_spans(docs, text, KNOWN, "_known_spans"), text, [RANDOM], "_long")
-    return both.withColumn("_tested_spans", F.when(F.size("_long") > 0, tested(clear_of(F.col("_long"), F.col("_known_spans"))))).drop("_long")
+    return both.withColumn("_tested_spans", F.when(F.size("_long") > 0, tested(clear_of(F.col("_long"), F.col("_known_spans")), pair_chances(docs, text)))).drop("_long")
 
 
 def decide(scanned: DataFrame, false_discoveries: float = 0.01) -> DataFrame:

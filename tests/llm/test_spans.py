@@ -73,3 +73,15 @@ def test_random_strings_are_told_from_regular_ones(spark):
     found = spans(secrets.find_secrets(texts(spark, *keys, *regular)), "secrets")
     assert sum(found[i] == "random:0:60" for i in range(40)) >= 36
     assert all(found[i] == "" for i in range(40, 80))
+
+
+def test_short_keys_are_found_among_many_ordinary_strings(spark):
+    rng = random.Random(13)
+    words = "the name of report year team user image file list order view small large page index home news data with from this that".split()
+    ordinary = ["-_/"[i % 3].join([*rng.choices(words, k=6), str(rng.randrange(1990, 2030))]) for i in range(3000)]
+    lower, mixed = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=size - 2)) + "x7" for letters in (lower, mixed) for size in range(20, 32) for _ in range(5)]
+    patterns = ["x7k" * 8, "abcdefghijklmnopqrstuvwxyz1", "A1" * 12]
+    found = spans(secrets.find_secrets(texts(spark, *keys, *ordinary, *patterns)), "secrets")
+    assert sum(found[i] == f"random:0:{len(key)}" for i, key in enumerate(keys)) >= 0.95 * len(keys)
+    assert sum(found[i] != "" for i in range(len(keys), len(found))) <= 0.01 * len(keys)
