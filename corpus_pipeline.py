@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.decontamination import drop_leaked
-from fleetscope.llm.language_id import UNKNOWN, predict_language, training_words
+from fleetscope.llm.language_id import settle_languages
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.near_duplicates import drop_near_duplicates
 from fleetscope.llm.personal_data import mask_personal_data
@@ -17,9 +17,8 @@ from fleetscope.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language; a missing ``lang`` is filled with the predicted one."""
-    judged = predict_language(docs, training_words(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents in a known language; a missing or wrong ``lang`` is replaced by the one that the text shows."""
+    return settle_languages(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 # Parsed words to remember per task before starting over.
 REMEMBERED = 400_000
+# Distinct words from which a language is known well enough to overrule a label or reject a text.
+ENOUGH_WORDS = 1000
+# A label is wrong if the text is this much shorter in another language.
+CLEAR_SCORE = 0.1
+# Texts in no known language are cut more often than every third letter.
+MOST_CUTS = 1 / 3
 
 
 class SuffixAutomaton:
@@ -70,7 +76,7 @@ class SuffixAutomaton:
 
 
 class Parsed(dict):
-    """Letters and phrase counts of a word in every language, worked out when first asked for.
+    """Letters of a word, one for the word, and its phrase counts in every language, worked out when first asked for.
 
     The counts stand in one integer, 40 bits each, so that adding up a text's words takes one sum.
     """
@@ -83,16 +89,17 @@ class Parsed(dict):
         letters = "".join(filter(str.isalpha, word))
         counts = len(letters)
         if letters:
+            counts |= 1 << 40
             # The marks at both ends make endings and whole words count as pieces.
-            for n, language in enumerate(self.languages, 1):
+            for n, language in enumerate(self.languages, 2):
                 counts |= language.phrases(f"<{letters}>") << 40 * n
         self[word] = counts
         return counts
 
     def totals(self, text: str) -> list[int]:
-        """Letters of the text, then its phrases in each language."""
+        """Letters and words of the text, then its phrases in each language."""
         total = sum(map(self.__getitem__, text.lower().split()))
-        return [total >> 40 * n & (1 << 40) - 1 for n in range(len(self.languages) + 1)]
+        return [total >> 40 * n & (1 << 40) - 1 for n in range(len(self.languages) + 2)]
 
 
 def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
@@ -113,14 +120,15 @@ def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def predict_language(docs: DataFrame, words: dict[str, list[str]], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to each row.
+    """Add ``lang_pred``, ``score`` and ``cuts`` to each row.
 
     ``score`` is how much shorter the text is in its language than in the next best, from 0 (no
-    difference) to 1. A text that is null or has no letter gets ``und`` and 0, and so does every
+    difference) to 1. ``cuts`` is how often its words must be cut to write them in that language, per
+    letter: 0 if all are known, over a half for random letters. A text that is null or has no letter gets ``und`` and zeros, and so does every
     text if nothing was learned; of equal languages the first by name wins. Only the text counts,
-    so repeated texts get the same answer. Existing columns of the two names are replaced.
+    so repeated texts get the same answer. Existing columns of these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "cuts")
     names = list(words)
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
@@ -132,18 +140,41 @@ def predict_language(docs: DataFrame, words: dict[str, list[str]], text: str = "
                 if len(parsed) > REMEMBERED:
                     parsed.clear()
                 out.append(_best(value, parsed, names))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            yield pd.DataFrame(out, columns=["lang_pred", "score", "cuts"])
 
-    judge = F.pandas_udf(predict, "lang_pred string, score double")
-    return docs.withColumn("_judged", judge(F.col(text))).select(*docs.columns, "_judged.lang_pred", "_judged.score")
+    judge = F.pandas_udf(predict, "lang_pred string, score double, cuts double")
+    return docs.withColumn("_judged", judge(F.col(text))).select(*docs.columns, "_judged.lang_pred", "_judged.score", "_judged.cuts")
 
 
-def _best(text: str | None, parsed: Parsed, names: list[str]) -> tuple[str, float]:
-    letters, *phrases = parsed.totals(text or "")
+def _best(text: str | None, parsed: Parsed, names: list[str]) -> tuple[str, float, float]:
+    letters, words, *phrases = parsed.totals(text or "")
     if not letters or not names:
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, 0.0
     best, *others = sorted(range(len(names)), key=phrases.__getitem__)
-    return names[best], 1 - phrases[best] / phrases[others[0]] if others else 1.0
+    return names[best], 1 - phrases[best] / phrases[others[0]] if others else 1.0, (phrases[best] - words) / letters
+
+
+def settle_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` in a known language, with ``lang`` filled in where it is missing and corrected where the text contradicts it.
+
+    Each half of the documents is judged by what the other half's labels teach, so that no text
+    vouches for its own label. Texts without letters and those that fit no language are left out. A
+    label that the other half hardly knows stands. If no document has a label, all are kept.
+    """
+    half = F.coalesce(fold(F.col("doc_id"), 2), F.lit(0))
+    learned = [training_words(docs.where(half == n)) for n in (0, 1)]
+    if not any(learned):
+        return docs
+    parts = []
+    for n in (0, 1):
+        words = learned[1 - n] or learned[n]
+        known = [name for name, found in words.items() if len(found) >= ENOUGH_WORDS]
+        judged = predict_language(docs.where(half == n), words)
+        sure = F.col("lang_pred").isin(known) & (F.col("lang").isNull() | F.col("lang").isin(known))
+        fits = (F.col("lang_pred") != UNKNOWN) & ~(sure & (F.col("cuts") > MOST_CUTS))
+        lang = F.when(F.col("lang").isNull() | sure & (F.col("score") >= CLEAR_SCORE), F.col("lang_pred")).otherwise(F.col("lang"))
+        parts.append(judged.where(fits).withColumn("lang", lang).select(*docs.columns))
+    return parts[0].unionByName(parts[1])
 
 
 def fold(doc_id: Column, parts: int) -> Column:
@@ -155,4 +186,4 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from learning."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     words = training_words(docs.where(fold(F.col("doc_id"), 4) != 2))
-    return predict_language(docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "text"), words).drop("text")
+    return predict_language(docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "text"), words).drop("text", "cuts")

@@ -180,3 +180,19 @@ def test_chances_of_all_words_after_a_context_add_up_to_one(spark):
     w0, w1 = (int(x) for x in pitman_yor.word_hashes([b"w0", b"w1"]).view("int64"))
     chances = pitman_yor.gram_chances(counts, len(words) + 1).where((F.col("before_2") == w0) & (F.col("before_1") == w1))
     assert abs(chances.agg(F.sum("chance")).first()[0] - 1) < 1e-9
+
+
+def test_texts_settle_their_language_and_gibberish_is_left_out(spark):
+    # Two made-up languages; some labels are wrong or missing, and some texts are random letters.
+    rng = random.Random(14)
+    parts = {"aa": "the and with from this that have ing er on".split(), "bb": "que los del para una ción mente el ar".split()}
+    text = lambda name: " ".join("".join(rng.choices(parts[name], k=rng.randrange(1, 5))) for _ in range(60))
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60))
+    right = [(text(name), "s", name) for name in ["aa", "bb"] * 100]
+    wrong = [(text("aa"), "s", "bb") for _ in range(5)] + [(text("bb"), "s", None) for _ in range(5)]
+    dropped = [(noise(), "s", label) for label in ("aa", "bb", None)] + [("12 !", "s", "aa"), (None, "s", "aa")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate([*right, *wrong, *dropped])], DOCS)
+    found = {r.doc_id: r.lang for r in language_id.settle_languages(docs).collect()}
+    assert found == dict(enumerate(["aa", "bb"] * 100 + ["aa"] * 5 + ["bb"] * 5))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.settle_languages(unlabelled).count() == docs.count()
