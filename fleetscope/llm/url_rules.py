@@ -1,9 +1,10 @@
 """Judging urls by allow and block rules for hosts and paths.
 
-Every url and every rule gets a key: its host with the labels reversed, then its path. All that
-a rule covers then lies in one interval behind the rule's own key. Urls and rules are sorted
-together and swept once. On the way, each level of nesting remembers the last rule opened on it:
-a stack of the rules that may still be active. A url takes the deepest one that covers it.
+A rule covers its host and all subdomains, but only paths that start with its own. So a url meets the
+rules of its host and of each domain above it. Within a domain, all that a rule covers lies in one
+interval behind the rule's path: urls and rules are sorted together by path and swept once. On the
+way, each level of nesting remembers the last rule opened on it: a stack of the rules that may still
+be active. A url takes the longest rule that covers it in any of its domains.
 """
 
 from __future__ import annotations
