@@ -94,3 +94,13 @@ def dense_index(df: DataFrame, keys: Sequence[str], order: str, name: str, *, ch
     return (local.join(offsets, [*keys, chunk])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_offset", "_local"))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, *, chunk: str = CHUNK_COL) -> DataFrame:
+    """The largest value so far in ``order`` within ``keys``, the row's own included; chunks work as for ``carry``."""
+    so_far = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_local", F.max(value).over(so_far))
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    incoming = (df.groupBy(*keys, chunk).agg(F.max(value).alias("_most"))
+                .select(*keys, chunk, F.max("_most").over(earlier).alias("_before")))
+    return local.join(incoming, [*keys, chunk]).withColumn(name, F.greatest("_local", "_before")).drop("_local", "_before")
