@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_TABLES = ("binlog_lines", "querylog_lines", "status_lines", "dump_lines")
 
@@ -10,3 +11,11 @@ LINE_TABLES = ("binlog_lines", "querylog_lines", "status_lines", "dump_lines")
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_below(url: Column, root: str) -> Column:
+    """The part of a file's ``url`` below the folder ``root``, with escaped signs such as ``%20`` resolved."""
+    folder = root.removeprefix("file:").rstrip("/") + "/"
+    # In these urls, a plus sign stands for itself.
+    plain = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.substring(plain, F.instr(plain, folder) + len(folder), F.length(plain))
