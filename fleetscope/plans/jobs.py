@@ -200,12 +200,12 @@ def key_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_selectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact selectivity of every index prefix of the payments table."""
-    return gw.index_selectivity(read_table(spark, tables_dir, "payments"))
+    return gw.index_selectivity(read_table(spark, tables_dir, "payments"), dump_lines=read_table(spark, tables_dir, "dump_lines"))
 
 
 def index_selectivity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selectivity with HyperLogLog++ distinct counts, for very large tables."""
-    return gw.index_selectivity(read_table(spark, tables_dir, "payments"), approx=True)
+    return gw.index_selectivity(read_table(spark, tables_dir, "payments"), approx=True, dump_lines=read_table(spark, tables_dir, "dump_lines"))
 
 
 def wide_column_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

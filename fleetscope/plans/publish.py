@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,23 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], comp
 
 
 def publish_input(df: DataFrame, path: str, source: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write the rows made from the input at ``source`` to the table at ``path`` and return just them.
+    """Publish the rows made from the input at ``source`` in the table at ``path`` and return just them.
 
-    Each input has its own partitions (``input``, then ``partition_by``). Rerunning an input replaces
-    its rows; those of other inputs stay, also for the same server and day. Rows are gathered by
-    partition before writing, and large partitions are split over tasks.
+    Each run replaces all earlier rows of its input, also on days that the input no longer has. Rows of other
+    inputs stay; ``read_published`` reads them together. Rows are gathered by partition before writing, and
+    large partitions are split over tasks.
     """
     name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-    rows = df.withColumn("input", F.lit(name)).hint("rebalance", *partition_by)
-    written = write_partitions(rows, path, ["input", *partition_by])
-    return written.where(F.col("input") == name).drop("input")
+    root = f"{path}/input={name}"
+    version = write_version(df.hint("rebalance", *partition_by), None, root, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/versions/{version}/table").select(*df.columns)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of all inputs of a published table."""
+    finished = spark.read.option("basePath", path).schema(f"{FINISHED}, input string").parquet(f"{path}/input=*/finished")
+    current = finished.groupBy("input").agg(F.max_by("version", "written").alias("version")).collect()
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{path}/input={r['input']}/versions/{r['version']}/table") for r in current])
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -48,10 +56,10 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_version(new_table: DataFrame, undo: DataFrame | None, root: str) -> str:
+def write_version(new_table: DataFrame, undo: DataFrame | None, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write a new version of a table and its undo log, then make it the current one."""
     version = uuid.uuid4().hex[:16]
-    new_table.write.mode("errorifexists").parquet(f"{root}/versions/{version}/table")
+    new_table.write.mode("errorifexists").option("compression", "zstd").partitionBy(*partition_by).parquet(f"{root}/versions/{version}/table")
     if undo is not None:
         undo.write.mode("errorifexists").parquet(f"{root}/versions/{version}/undo")
     spark = new_table.sparkSession
@@ -74,3 +82,30 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of a versioned table; None when there is none yet."""
     version = current_version(spark, root)
     return None if version is None else spark.read.parquet(f"{root}/versions/{version}/table")
+
+
+class Journal:
+    """Finished steps of one run of a job, kept in the folder ``root``.
+
+    A step's result is written to a new folder and then entered, so a rerun goes on after the last finished step
+    and changes nothing before it. One run at a time may use a journal.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+
+    def step(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result of step ``name``, made by ``make`` if no earlier run has finished it."""
+        root = f"{self.root}/{name}"
+        if current_version(self.spark, root) is None:
+            write_version(make(), None, root)
+        return read_current(self.spark, root)
+
+
+def files_id(tables: Sequence[DataFrame]) -> str:
+    """Names the files that ``tables`` are read from, as they are now: a changed or rewritten file gives another name."""
+    facts = F.struct(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")])
+    files = reduce(DataFrame.unionByName, [t.select(F.xxhash64(facts).alias("file")) for t in tables]).distinct()
+    # Sums of halves can't overflow.
+    total = files.agg(F.sum(F.shiftrightunsigned("file", 32)), F.sum(F.col("file").bitwiseAND(0xFFFFFFFF))).first()
+    return f"{total[0] or 0:x}-{total[1] or 0:x}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import to_long
 from fleetscope.operators import partitions as pt
-from fleetscope.plans.publish import publish_input
+from fleetscope.plans.publish import publish_input, read_published
 from fleetscope.streaming.streams import run_until_caught_up, table_stream
 
 
@@ -15,7 +15,16 @@ def test_inputs_of_one_day_stay_side_by_side(spark, tmp_path):
     rows = {name: spark.createDataFrame([("db1", "2024-03-01", name)], "server string, day string, body string") for name in "ab"}
     for name in "aba":
         assert [r.body for r in publish_input(rows[name], table, f"/in/{name}", ["server", "day"]).collect()] == [name]
-    assert sorted(r.body for r in spark.read.parquet(table).collect()) == ["a", "b"]
+    assert sorted(r.body for r in read_published(spark, table).collect()) == ["a", "b"]
+
+
+def test_days_that_an_input_lost_are_gone(spark, tmp_path):
+    table = str(tmp_path / "events")
+    rows = spark.createDataFrame([("db1", "2024-03-01", "a"), ("db1", "2024-03-02", "b")], "server string, day string, body string")
+    publish_input(rows, table, "/in", ["server", "day"])
+    assert [tuple(r) for r in publish_input(rows.where("body = 'b'"), table, "/in", ["server", "day"]).collect()] == [("db1", "2024-03-02", "b")]
+    assert [r.body for r in read_published(spark, table).collect()] == ["b"]
+    assert publish_input(rows.where("false"), table, "/in", ["server", "day"]).collect() == []
 
 
 def test_streams_read_folders_of_part_files_and_go_on_after_a_restart(spark, tmp_path):
