@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 # How the tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space so long that matching it with PATTERN needs too deep a stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Section that a boundary-crossing token counts for: the one with its first, middle or last byte.
 RULES = {"first": lambda start, size: start, "middle": lambda start, size: start + (size - 1) // 2, "last": lambda start, size: start + size - 1}
 
@@ -35,6 +38,19 @@ def sections_of(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], starts[starts < len(data)]])[:len(data)]
 
 
+def encoded(text: str, words: tiktoken.Encoding, whole: tiktoken.Encoding) -> np.ndarray:
+    """The tokens of a text. ``words`` cuts it by ``PATTERN``, ``whole`` not at all.
+
+    The pattern takes white space in one piece, but for a last sign before other text. Long white space is cut off likewise.
+    """
+    parts, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        parts += [words.encode_to_numpy(text[at:space.start()], disallowed_special=()), whole.encode_to_numpy(text[space.start():end], disallowed_special=())]
+        at = end
+    return np.concatenate([*parts, words.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", rule: str = "first") -> DataFrame:
     """``doc_id, section, start, end, n_tokens`` per line of each text.
 
@@ -47,7 +63,8 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", r
     names, types = ["doc_id", "section", "start", "end", "n_tokens"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        words, whole_text = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+                             for name, pattern in (("words", PATTERN), ("whole", r"(?s).+")))
         sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
         for token, rank in shared.value.items():
             sizes[rank] = len(token)
@@ -58,7 +75,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", r
                 if not whole:
                     continue
                 data = np.frombuffer(whole.encode(), np.uint8)
-                size = sizes[encoding.encode_to_numpy(whole, disallowed_special=())]
+                size = sizes[encoded(whole, words, whole_text)]
                 bounds = sections_of(data)
                 counts = np.bincount(np.searchsorted(bounds, anchor(np.cumsum(size) - size, size), "right") - 1, minlength=len(bounds))
                 letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[np.append(bounds, len(data))]
