@@ -37,23 +37,23 @@ END = b""
 START = 0
 
 
-def grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id, same, before_2, before_1, word`` for every word and the end of each text; ``same`` is equal for equal texts."""
-    names = ["doc_id", "same", *GRAM]
+def grams(docs: DataFrame, text: str = "text", learned: Column | None = None) -> DataFrame:
+    """``doc_id, same, learned, before_2, before_1, word`` for every word and the end of each text; ``same`` is equal for equal texts."""
+    names = ["doc_id", "same", "learned", *GRAM]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [[*words_of(value.as_py()), END] for value in part.column(2)]
+                texts = [[*words_of(value.as_py()), END] for value in part.column(3)]
                 sizes = np.fromiter(map(len, texts), np.int64, len(texts))
                 words = word_hashes([w for words in texts for w in words]).view(np.int64)
                 place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 before = [np.where(place >= back, np.roll(words, back), START) for back in range(len(GRAM) - 1, 0, -1)]
                 rows = pa.array(np.repeat(np.arange(len(texts)), sizes))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), part.column(1).take(rows), *map(pa.array, [*before, words])], names)
+                yield pa.RecordBatch.from_arrays([*(part.column(n).take(rows) for n in range(3)), *map(pa.array, [*before, words])], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("same"), F.col(text)).mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("same"), (F.lit(0) if learned is None else F.coalesce(learned, F.lit(False))).cast("bigint"), F.col(text)).mapInArrow(
         run, ", ".join(f"{n} bigint" for n in names))
 
 
@@ -168,17 +168,16 @@ def gram_chances(counts: DataFrame, words: int) -> DataFrame:
     return above.select(*GRAM, "seen", (sum(F.col(f"p{draw}") for draw in KEPT) / DRAWS).alias("chance"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for each document.
 
     Both scores are log10 probabilities of the whole text and its end, by add-one word counts and by
     the model; 10 to the power of ``-score / n_tokens`` is the perplexity. ``n_known`` counts tokens
-    that occur in ``training`` (same columns). A null or empty text is just its end. Equal rows give
+    that occur in training texts, those of the rows where ``learned`` holds. A null or empty text is just its end. Equal rows give
     one result. Without training texts every word is unknown, with probability one.
     """
-    asked = grams(docs, text)
-    both = grams(training, text).select(*GRAM, F.lit(1).alias("n")).unionByName(asked.select(*GRAM, F.lit(0).alias("n")))
-    counts = stored(both.groupBy(*GRAM).agg(F.sum("n").alias("n")))
+    asked = grams(docs, text, learned)
+    counts = stored(asked.groupBy(*GRAM).agg(F.sum("learned").alias("n")))
     tokens = counts.agg(F.sum("n")).first()[0] or 0
     words = counts.where("n > 0").select("word").distinct().count()
     chances = gram_chances(counts, words)
@@ -194,5 +193,5 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
 def score_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out from learning."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    scored = score_texts(docs, docs.where(fold(F.col("doc_id"), 7) != 2))
+    scored = score_texts(docs, fold(F.col("doc_id"), 7) != 2)
     return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), *scored.columns[1:])
