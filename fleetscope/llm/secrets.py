@@ -1,6 +1,10 @@
 """Credentials in texts: known formats, and strings too random to be written language.
 
-Known formats are found by pattern. Any other long unbroken string is tested for randomness. The null
+Known formats are found by pattern. Any other long unbroken string is put through a battery of tests for the
+encoding that its symbols suggest: are they used evenly (chi-squared), do high and low ones alternate
+as often as by chance (runs), and are neighbours unrelated (serial correlation)? A string that fails any isn't random.
+
+Short ordinary strings may pass, so those left are judged once more. The null
 hypothesis is that the string is ordinary: its symbols follow each other as in the words of all the
 texts, or regularly, as in a listed alphabet or a repeated pattern. A string is a secret only if
 every one of these is rejected. The test compares how likely the string is if ordinary with how
@@ -38,6 +42,8 @@ SYMBOLS = "-" + string.ascii_lowercase + string.ascii_uppercase + string.digits
 SIGNS = "+/_=-"
 # Longest word to learn from: longer ones may be secrets.
 WORD = 19
+# Standard deviations from the mean that a random string stays within, in each test, in 999 of 1,000 cases.
+USUAL = 3.3
 # Chance that a regular string goes on regularly, and the longest pattern it may repeat.
 REGULAR, PATTERN = 0.9, 16
 
@@ -59,8 +65,32 @@ def pair_chances(docs: DataFrame, text: str = "text") -> list[float]:
     return logs
 
 
+def random_looking(strings: Column) -> Column:
+    """Whether each string passes all three tests; ``strings`` have the ``codes`` of their symbols and the ``size`` of the alphabet.
+
+    Each step below adds what the next ones use.
+    """
+    sized = F.transform(strings, lambda x: F.struct(x["codes"], x["size"], F.size(x["codes"]).cast("double").alias("n")))
+    counted = F.transform(sized, lambda x: F.struct(
+        x["n"], (x["size"] - 1).alias("free"), F.transform(x["codes"], lambda c: c - _total(x["codes"]) / x["n"]).alias("around"),
+        _total(F.transform(F.array_distinct(x["codes"]), lambda c: F.pow(F.size(F.filter(x["codes"], lambda d: d == c)), F.lit(2.0)))).alias("squares")))
+    paired = F.transform(counted, lambda x: F.struct(
+        x["n"], x["free"], (x["squares"] * (x["free"] + 1) / x["n"] - x["n"]).alias("chi2"),
+        _total(F.transform(x["around"], lambda c: c * c)).alias("spread"), _total(F.transform(x["around"], lambda c: F.when(c >= 0, 1.0).otherwise(0.0))).alias("high"),
+        F.zip_with(F.slice(x["around"], F.lit(1), F.size(x["around"]) - 1), F.slice(x["around"], F.lit(2), F.size(x["around"]) - 1),
+                   lambda a, b: F.struct((a * b).alias("product"), F.when((a < 0) != (b < 0), 1.0).otherwise(0.0).alias("turn"))).alias("pairs")))
+    summed = F.transform(paired, lambda x: F.struct(
+        x["n"], x["free"], x["chi2"], x["spread"], (2 * x["high"] * (x["n"] - x["high"])).alias("mixed"),
+        _total(F.transform(x["pairs"], lambda p: p["product"])).alias("serial"), _total(F.transform(x["pairs"], lambda p: p["turn"])).alias("turns")))
+    return F.transform(summed, lambda x: F.coalesce(
+        # The cube root of chi-squared is nearly normal.
+        (F.pow(x["chi2"] / x["free"], F.lit(1 / 3)) - 1 + 2 / (9 * x["free"]) <= USUAL * F.sqrt(2 / (9 * x["free"])))
+        & (F.abs(x["turns"] - x["mixed"] / x["n"]) <= USUAL * F.sqrt(F.greatest(x["mixed"] * (x["mixed"] - x["n"]), F.lit(0.0)) / (x["n"] * x["n"] * (x["n"] - 1))))
+        & (F.abs(x["serial"] / F.nullif(x["spread"], F.lit(0.0)) + 1 / x["n"]) <= USUAL / F.sqrt(x["n"])), F.lit(False)))
+
+
 def tested(spans: Column, pairs: list[float]) -> Column:
-    """``struct(span, class, p)`` per span, where p is the chance that an ordinary string looks as random."""
+    """``struct(span, class, p)`` per span, where p is the chance that an ordinary string looks as random; 1 if the battery fails."""
     logs = F.split(F.lit(",".join(map(repr, pairs))), ",").cast("array<double>")
     symbols = F.transform(spans, lambda s: F.struct(
         s.alias("span"), F.log(_alphabet(s["text"]).cast("double")).alias("even"), F.char_length(s["text"]).alias("n"),
@@ -73,12 +103,14 @@ def tested(spans: Column, pairs: list[float]) -> Column:
         F.zip_with(F.slice(x["codes"], F.lit(1), x["n"] - 1), F.slice(x["codes"], F.lit(2), x["n"] - 1), lambda a, b: b - a).alias("steps"),
         _total(F.zip_with(F.concat(F.array(F.lit(1)), F.slice(x["places"], F.lit(1), x["n"] - 1)), x["places"],
                           lambda a, b: F.get(logs, (a - 1) * len(SYMBOLS) + b - 1) - F.when(b == 1, math.log(len(SIGNS))).otherwise(0.0))).alias("words")))
-    return F.transform(stepped, lambda x: F.struct(
+    judged = F.transform(stepped, lambda x: F.struct(
         x["span"], length_class(x["n"]).alias("class"),
         # Any of the encodings may be the right one, hence their number.
         F.exp(F.least(F.lit(0.0), math.log(len(ENCODINGS)) + F.greatest(
             x["words"] + x["n"] * x["even"], _regular(x["steps"], 1, x["even"]),
             *[_regular(x["codes"], back, x["even"]) for back in range(1, PATTERN + 1)]))).alias("p")))
+    passed = random_looking(F.transform(stepped, lambda x: F.struct(x["codes"], F.exp(x["even"]).alias("size"))))
+    return F.zip_with(judged, passed, lambda x, ok: F.struct(x["span"], x["class"], F.when(ok, x["p"]).otherwise(1.0).alias("p")))
 
 
 def _total(values: Column) -> Column:
