@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ GIVEN_NAMES = ["Anna", "Anne", "Antonio", "Carlos", "Carmen", "Charles", "Christ
                "Michael", "Nicolas", "Patricia", "Paul", "Peter", "Philippe", "Pierre", "Robert", "Sabine", "Sarah", "Sophie",
                "Susan", "Thomas", "Ursula", "William"]
 NAME_CUE = r"(?i)(?:\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|se[nñ]ora?)\.?|\b(?:name|contact|author|patient|signed)(?:\x20is)?\x20?:?)\x20$"
+THING_NAME_CUE = r"(?i)\b(?:the|in|at|near|of|from|der|die|das|im|am|la|le|les|el|los|las|du|des)\x20$"
+# Endings of family names, and words of places, bodies and dates, in the languages above.
+FAMILY_NAME = r"\x20\p{Lu}\p{Ll}*(?:son|sen|ez|mann|man|stein|berg|sk[iy]|ov|ova|ev|eva|ini|elli|etti|escu|i[cć]|yan|oglu|enko|ton|smith)$"
+THING_NAME = (r"\b(?:Street|Road|Avenue|Bridge|River|Lake|Mount|Park|University|College|School|Hospital|Company|Bank|Council|City|County|North|South|"
+              r"East|West|New|Old|Great|Saint|The|Platz|Rue|Calle|Plaza|January|March|April|August|Monday|Friday|Sunday)\b")
 NUMBER_CUE = r"(?i)\b(?:tel|phone|call|mobile|cell|fax|ssn|passport|account|iban|licen[cs]e|born|dob|id)\b[^\p{L}]{0,4}$"
 THING_CUE = r"(?i)(?:[$€£#]|\b(?:page|pages|version|isbn|issn|chapter|section|order|part|usd|eur)\b[^\p{L}]{0,4})$"
 PERSONAL_SHAPE = r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})$"
@@ -59,17 +65,19 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
-def voted(text: Column, spans: Column) -> Column:
+def voted(text: Column, spans: Column, given_names: Collection[str] = GIVEN_NAMES) -> Column:
     """``struct(span, kind, shape, gazetteer, context, size, joint)`` per span: its votes (1, -1 or 0) and two features."""
     near = F.transform(spans, lambda s: F.struct(
         s.alias("span"), (s["kind"] == "name").alias("name"), s["text"].alias("text"),
         F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))).alias("before")))
     return F.transform(near, lambda x: F.struct(
         x["span"], x["span"]["kind"].alias("kind"),
-        F.when(x["name"], 0).otherwise(_vote(x["text"].rlike(PERSONAL_SHAPE), x["text"].rlike(OTHER_SHAPE))).alias("shape"),
-        F.when(x["name"], _vote(F.substring_index(x["text"], " ", 1).isin(GIVEN_NAMES), F.lit(True)))
+        F.when(x["name"], _vote(x["text"].rlike(FAMILY_NAME), x["text"].rlike(THING_NAME))).otherwise(_vote(x["text"].rlike(PERSONAL_SHAPE), x["text"].rlike(OTHER_SHAPE))).alias("shape"),
+        # No list has all names, so an unknown one says nothing.
+        F.when(x["name"], _vote(F.substring_index(x["text"], " ", 1).isin(list(given_names)), F.lit(False)))
         .otherwise(_vote(F.lit(False), x["before"].rlike(THING_CUE))).alias("gazetteer"),
-        _vote(F.when(x["name"], x["before"].rlike(NAME_CUE)).otherwise(x["before"].rlike(NUMBER_CUE)), x["before"].rlike(r"\p{L}[,.;]?\x20$")).alias("context"),
+        F.when(x["name"], _vote(x["before"].rlike(NAME_CUE), x["before"].rlike(THING_NAME_CUE)))
+        .otherwise(_vote(x["before"].rlike(NUMBER_CUE), x["before"].rlike(r"\p{L}[,.;]?\x20$"))).alias("context"),
         F.least(F.char_length(x["text"]) / 4, F.lit(6)).cast("int").alias("size"),
         F.regexp_extract(x["text"], r"^[\p{L}0-9]+([^\p{L}0-9]?)", 1).alias("joint")))
 
@@ -132,10 +140,10 @@ def _evidence(x: Column, prior: dict[str, float], weights: dict[str, float]) ->
     return total
 
 
-def scan(docs: DataFrame, text: str = "text") -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", given_names: Collection[str] = GIVEN_NAMES) -> DataFrame:
     """Add ``_known_spans``, the spans of known formats, and ``_open_votes`` on the others (see `voted`)."""
     open_spans = with_spans(with_spans(docs, text, KNOWN, "_known_spans"), text, OPEN, "_open")
-    votes = voted(F.col(text), clear_of(F.col("_open"), F.col("_known_spans")))
+    votes = voted(F.col(text), clear_of(F.col("_open"), F.col("_known_spans")), given_names)
     return open_spans.withColumn("_open_votes", F.when(F.size("_open") > 0, votes)).drop("_open")
 
 
@@ -156,14 +164,16 @@ def decide(scanned: DataFrame, least_chance: float = 0.9, into: str = "personal"
     return scanned.select(*kept, merged(F.col("_known_spans"), personal, KINDS).alias(into))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", least_chance: float = 0.9, into: str = "personal") -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", least_chance: float = 0.9, into: str = "personal",
+                       given_names: Collection[str] = GIVEN_NAMES) -> DataFrame:
     """Add ``into``, the spans of personal data in each text, in order of start, then kind.
 
     Kinds are ``email``, ``ip``, ``card``, ``phone``, and the judged ``name`` and ``number``, which
-    never overlap the first four and need ``least_chance`` to count. Null and empty texts have no
+    never overlap the first four and need ``least_chance`` to count. ``given_names`` is the gazetteer; a longer one
+    finds more names, as long as it suits a literal in a query (some 100,000). Null and empty texts have no
     spans; repeated rows are judged alike; an existing column ``into`` is replaced.
     """
-    return decide(scan(docs.drop(into), text), least_chance, into)
+    return decide(scan(docs.drop(into), text, given_names), least_chance, into)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
