@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,kind:string,text:string>>"
+# Matches that are placed together.
+BLOCK = 64
 
 
 class SpanKind(NamedTuple):
@@ -52,10 +54,29 @@ def _found(whole: Column, kind: SpanKind) -> Column:
     return F.when(hinted, found).otherwise(F.array().cast("array<string>"))
 
 
-def _placed(kind: SpanKind) -> Column:
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
+def _folded(items: Column, step: Callable[[Column, Column, Column], Column], kind: str,
+            near: Callable[[Column, Column], Column] = lambda at, block: F.lit(0)) -> Column:
+    """Fold ``items``, of which there is at least one, into ``struct(at, out)``: a place and an array of type ``kind``.
+
+    Each ``step`` may append to the array, which copies it. So blocks of items are folded on their own, and
+    long arrays are copied once per block. ``near`` makes what all steps of a block share, from its place and items.
+    """
+    empty = F.array().cast(kind)
+
+    def blocks(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(every) - 1) / BLOCK).cast("int")), lambda i: F.slice(every, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def whole(acc: Column, block: Column) -> Column:
+        start = F.struct(acc["at"].alias("at"), empty.alias("out"))
+        part = F.transform(F.array(near(acc["at"], block)), lambda shared: F.aggregate(block, start, lambda a, x: step(a, x, shared)))
+        return F.get(F.transform(part, lambda x: F.struct(x["at"].alias("at"), F.concat(acc["out"], x["out"]).alias("out"))), 0)
 
-    def step(acc: Column, x: Column) -> Column:
+    # As the item of an array, `items` is worked out once, not for each block.
+    return F.get(F.transform(F.array(items), lambda every: F.aggregate(blocks(every), F.struct(F.lit(0).alias("at"), empty.alias("out")), whole)), 0)
+
+
+def _placed(kind: SpanKind) -> Column:
+    def step(acc: Column, x: Column, _: Column) -> Column:
         begin = acc["at"] + F.char_length(x["gap"])
         end = begin + F.char_length(x["match"])
         span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind.name).alias("kind"), x["match"].alias("text"))
@@ -63,7 +84,7 @@ def _placed(kind: SpanKind) -> Column:
 
     found, gaps = F.col(f"_found_{kind.name}"), F.col(f"_gaps_{kind.name}")
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.aggregate(pairs, start, step, lambda acc: acc["out"])
+    return _folded(pairs, step, SPANS)["out"]
 
 
 def _sorted(spans: Column, order: dict[str, int]) -> Column:
@@ -94,15 +115,16 @@ def merged(first: Column, second: Column, kinds: Sequence[str]) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span, given in order, replaced by its kind in angle brackets; overlapping ones become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        fresh = F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
+    def step(acc: Column, s: Column, near: Column) -> Column:
+        fresh = F.concat(acc["out"], F.array(F.substring(near["text"], acc["at"] - near["at"] + 1, s["start"] - acc["at"]),
                                              F.concat(F.lit("<"), s["kind"], F.lit(">"))))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= acc["at"], fresh).otherwise(acc["out"]).alias("out"))
 
-    def joined(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.char_length(text)))
+    # Finding a place in a text takes longer the further back it is, so each block of spans cuts out its own part first.
+    def part(at: Column, block: Column) -> Column:
+        return F.struct(at.alias("at"), F.substring(text, at + 1, F.array_max(F.transform(block, lambda s: s["end"])) - at).alias("text"))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, joined)).otherwise(text)
+    done = F.array(_folded(spans, step, "array<string>", part))
+    joined = F.transform(done, lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["at"] + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, F.get(joined, 0)).otherwise(text)

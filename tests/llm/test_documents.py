@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -151,9 +152,12 @@ def test_word_scores_and_perplexity(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices(["red fish", "blue bird", "old tree", f"x{i}"], [5, 3, 2, 1], k=20)) for i in range(60)]
     docs = corpus(spark, [*texts, None, "unseen words"])
-    found = {r.doc_id: r for r in pitman_yor.score_texts(docs, docs.where("doc_id < 40")).collect()}
+    found = {r.doc_id: r for r in pitman_yor.score_texts(docs, F.col("doc_id") < 40).collect()}
     counts = Counter(w for t in texts[:40] for w in [*t.split(), ""])
     assert found[0].train_tokens == counts.total() and found[60].n_tokens == 1 and found[61].n_known == 1
+    for i in (0, 45, 60, 61):
+        words = [*([*texts, "", "unseen words"][i].split()), ""]
+        assert abs(found[i].base_score - sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)) < 1e-9
     held_out = [found[i] for i in range(40, 60)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
@@ -165,7 +169,7 @@ def test_scores_know_which_word_follows_which(spark):
     held_out = rng.choices(pairs, k=20)
     swapped = [(a, held_out[i - 1][1]) for i, (a, _) in enumerate(held_out)]
     docs = corpus(spark, [*[text(rng.choices(pairs, k=20)) for _ in range(60)], text(held_out), text(swapped)])
-    found = {r.doc_id: r for r in pitman_yor.score_texts(docs, docs.where("doc_id < 60")).collect()}
+    found = {r.doc_id: r for r in pitman_yor.score_texts(docs, F.col("doc_id") < 60).collect()}
     assert abs(found[60].base_score - found[61].base_score) < 1e-6
     assert found[60].score > found[61].score + 10
 
@@ -196,3 +200,17 @@ def test_texts_settle_their_language_and_gibberish_is_left_out(spark):
     assert found == dict(enumerate(["aa", "bb"] * 100 + ["aa"] * 5 + ["bb"] * 5))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language_id.settle_languages(unlabelled).count() == docs.count()
+
+
+def test_long_white_space_gives_the_same_tokens(monkeypatch):
+    import re
+    import tiktoken
+    ranks = {bytes([b]): b for b in range(256)} | {b" " * n: 254 + n for n in range(2, 9)} | {b" a": 300, b"\n ": 301}
+    encodings = [tiktoken.Encoding(n, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for n, p in (("words", token_counts.PATTERN), ("whole", "(?s).+"))]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("10000", "5")))
+    rng = random.Random(2)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", " ", " " * 7, "\n", "\u3000", "1", ".", " \n" * 4]) for _ in range(12))
+        assert token_counts.encoded(text, *encodings).tolist() == encodings[0].encode(text)
+    monkeypatch.undo()
+    assert len(token_counts.encoded("a" + " " * 1_000_000 + "a", *encodings)) > 100_000

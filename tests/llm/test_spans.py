@@ -85,3 +85,37 @@ def test_short_keys_are_found_among_many_ordinary_strings(spark):
     found = spans(secrets.find_secrets(texts(spark, *keys, *ordinary, *patterns)), "secrets")
     assert sum(found[i] == f"random:0:{len(key)}" for i, key in enumerate(keys)) >= 0.95 * len(keys)
     assert sum(found[i] != "" for i in range(len(keys), len(found))) <= 0.01 * len(keys)
+
+
+def test_a_text_may_hold_very_many_spans(spark):
+    # Made-up addresses.
+    many = texts(spark, "a@b.cc 10.0.0.1 " * 50_000)
+    row = personal_data.mask_personal_data(many).select("text").first()
+    assert row.text == "<email> <ip> " * 50_000
+
+
+def test_names_that_no_list_has_are_found(spark):
+    # Made-up people; the given names aren't in the gazetteer.
+    rng = random.Random(21)
+    given, family = ["Olga", "Ivan", "Milos", "Greta", "Aram", "Ines"], ["Petrova", "Smirnov", "Jovanović", "Hansen", "Sarkisyan", "Gonzalez"]
+    known = ["Anna", "Peter", "Maria", "John"]
+    person = lambda names: f"{rng.choice(names)} {rng.choice(family)}"
+    values = [f"then {rng.choice(['Mr', 'Dr', 'Mrs'])} {person(given + known)} spoke" for _ in range(60)] + [f"and {person(known)} left" for _ in range(30)]
+    values += [f"across the {rng.choice(['Old', 'New', 'Great'])} {rng.choice(['Bridge', 'River', 'Hall'])} again" for _ in range(120)]
+    asked = [f"yesterday {g} {f} called" for g in given for f in family]
+    found = spans(personal_data.find_personal_data(texts(spark, *asked, *values)), "personal")
+    assert sum(found[i].startswith("name:10:") for i in range(len(asked))) >= 0.9 * len(asked)
+    assert all(found[i] == "" for i in range(len(found) - 120, len(found)))
+
+
+def test_the_battery_passes_random_strings_and_fails_regular_ones(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    random_ones = ["".join(rng.choices(letters, k=rng.choice([20, 40, 200]))) for _ in range(300)]
+    uneven = ["".join(rng.choices("aaaaaaaabC1", k=80)) for _ in range(50)]
+    ordered = ["".join(sorted(rng.choices(letters, k=60))) for _ in range(50)]
+    waves = ["".join(rng.choice("0123456789" if n % 2 else "uvwxyzUVWXYZ") for n in range(80)) for _ in range(50)]
+    table = spark.createDataFrame([(i, [ord(c) for c in s]) for i, s in enumerate(random_ones + uneven + ordered + waves)], "id int, codes array<int>")
+    strings = F.array(F.struct("codes", F.lit(64.0).alias("size")))
+    passed = {r.id: r.ok for r in table.select("id", secrets.random_looking(strings)[0].alias("ok")).collect()}
+    assert sum(passed[i] for i in range(300)) >= 295 and not any(passed[i] for i in range(300, 450))
