@@ -102,21 +102,25 @@ class Parsed(dict):
         return [total >> 40 * n & (1 << 40) - 1 for n in range(len(self.languages) + 2)]
 
 
-def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
-                   texts: int = 200, letters: int = 3000) -> dict[str, list[str]]:
-    """Distinct words per language from a bounded sample: the first ``letters`` of ``texts`` labelled texts each.
+def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 200, words: int = 50_000) -> dict[str, list[str]]:
+    """Distinct words per language from a bounded sample of labelled texts, each read whole.
 
-    Which texts depends only on a hash of ``order``.
+    For every language, ``texts`` different texts teach at most ``words`` words: those that most of the
+    texts hold, then the first by name. A hash of the text picks the sample, so repeated rows count once
+    and reruns agree.
     """
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64(order), order)
-    sample = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-              .select(F.col(lang).alias("lang"), F.col(order), F.substring(text, 1, letters).alias("text"))
-              .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= texts))
-    words: dict[str, set[str]] = {}
-    for row in sample.select("lang", "text").collect():
-        # The last word may be cut short.
-        words.setdefault(row["lang"], set()).update("".join(filter(str.isalpha, w)) for w in row["text"].lower().split()[:-1] or [row["text"].lower()])
-    return {k: sorted(w for w in v if w) for k, v in sorted(words.items())}
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    turn = Window.partitionBy("lang").orderBy("hash")
+    chosen = usable.select("lang", "hash").distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= texts)
+    sample = usable.join(chosen.drop("turn"), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    found = sample.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\s+"))).alias("word"))
+    counted = found.select("lang", F.regexp_replace("word", r"\P{L}", "").alias("word")).where("word <> ''").groupBy("lang", "word").count()
+    common = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    learned: dict[str, list[str]] = {}
+    for row in counted.withColumn("turn", F.row_number().over(common)).where(F.col("turn") <= words).select("lang", "word").collect():
+        learned.setdefault(row["lang"], []).append(row["word"])
+    return {name: sorted(learned[name]) for name in sorted(learned)}
 
 
 def predict_language(docs: DataFrame, words: dict[str, list[str]], text: str = "text") -> DataFrame:
@@ -142,7 +146,8 @@ def predict_language(docs: DataFrame, words: dict[str, list[str]], text: str = "
                 out.append(_best(value, parsed, names))
             yield pd.DataFrame(out, columns=["lang_pred", "score", "cuts"])
 
-    judge = F.pandas_udf(predict, "lang_pred string, score double, cuts double")
+    # Spark repeats deterministic functions for filters on their results; parsing once is enough.
+    judge = F.pandas_udf(predict, "lang_pred string, score double, cuts double").asNondeterministic()
     return docs.withColumn("_judged", judge(F.col(text))).select(*docs.columns, "_judged.lang_pred", "_judged.score", "_judged.cuts")
 
 
