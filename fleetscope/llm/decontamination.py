@@ -92,32 +92,51 @@ def leaks_in(text: str, items: list[Item], finder: ahocorasick.Automaton) -> lis
     return [(items[n].item_id, *x) for n, x in sorted(found.items())]
 
 
+def whole_lines(text: str, short: dict[str, list[int]]) -> Iterator[tuple[int, int]]:
+    """``(item, last word)`` of each short item's first line in the text that says just that."""
+    seen: set[str] = set()
+    words = 0
+    for line in text.split("\n"):
+        line = plain(line)
+        words += line.count(" ") + 1 if line else 0
+        if line in short and line not in seen:
+            seen.add(line)
+            yield from ((item, words) for item in short[line])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", errors: float = 0.05, shortest: int = 40) -> DataFrame:
     """``doc_id, item_id, edits, last_word`` for each document and benchmark item that it holds.
 
     An item may differ by ``errors`` of its letters; case and white space don't count.
     ``last_word`` counts the document's words up to the end of the passage. Items under ``shortest``
-    letters prove nothing and aren't searched for; neither are null ones. Null and empty documents
-    hold none. Repeated documents each give their rows; repeated items give one.
+    letters are phrases that any text may use, so they only count where a whole line says just that.
+    Null and empty items are nowhere; null and empty documents hold none. Repeated documents each
+    give their rows; repeated items give one.
     """
     spark = docs.sparkSession
-    usable = benchmark.where(F.char_length("text") >= shortest).select("item_id", "text").dropDuplicates()
+    usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text").dropDuplicates()
     letters = usable.agg(F.sum(F.char_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(letters / PASS_LETTERS))
     result = None
     for n in range(passes):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect()
-        shared = spark.sparkContext.broadcast(sorted({(r["item_id"], plain(r["text"])) for r in rows if r["item_id"] is not None}))
+        shared = spark.sparkContext.broadcast(sorted({(r["item_id"], plain(r["text"])) for r in rows}))
 
         def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             items = [Item(i, t, errors) for i, t in shared.value if len(t) >= shortest]
             finder = piece_finder(items) if items else None
+            short: dict[str, list[int]] = {}
+            for i, t in shared.value:
+                if 0 < len(t) < shortest:
+                    short.setdefault(t, []).append(i)
             for batch in batches:
                 out = []
                 for doc_id, value in zip(batch["doc_id"], batch["text"]):
                     words = plain(value)
                     if finder and words:
                         out += [(doc_id, item, edits, words.count(" ", 0, end) + 1) for item, edits, end in leaks_in(words, items, finder)]
+                    if short and words:
+                        out += [(doc_id, item, 0, last) for item, last in whole_lines(value, short)]
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "edits", "last_word"])
 
         found = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(text).alias("text")).mapInPandas(
