@@ -33,6 +33,8 @@ MISSED = 1e-6
 # Sketch: two bits of each minhash. A pair passes if it is not this many deviations below the threshold.
 SLACK = 5.0
 BUCKET_ROWS, CLUSTER_SHINGLES = 20_000, 4_000_000
+# Keys from here on come from texts, not from a doc_id.
+BY_TEXT = 1 << 62
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -247,9 +249,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", width: int = 5, thresho
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
-    gone = near_duplicates(docs, text, width, threshold).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows without a doc_id, or with one that other rows have too, are known by their text instead and
+    come after all others, so a table loaded twice leaves each document once. Rows without words are
+    linked with nothing and all stay.
+    """
+    shared = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id", F.lit(True).alias("_shared")))
+    by_text = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(BY_TEXT)
+    own = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    keyed = docs.join(shared, "doc_id", "left").withColumn(
+        "_key", F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.when(own, F.col("doc_id").cast("bigint")).otherwise(by_text)))
+    judged = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), text), text, width, threshold)
+    gone = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct())
+    rest = keyed.join(gone, "_key", "left_anti").select(*docs.columns, "_key")
+    copies = rest.where(F.col("_key") >= BY_TEXT).dropDuplicates(["_key"])
+    return rest.where(F.col("_key").isNull() | (F.col("_key") < BY_TEXT)).unionByName(copies).drop("_key")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

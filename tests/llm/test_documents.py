@@ -53,6 +53,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, buc
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_one_of_each_stays_whatever_the_ids(spark):
+    rng = random.Random(3)
+    text = lambda: " ".join(rng.choices([f"w{i}" for i in range(300)], k=80))
+    a, b, c, d = (text() for _ in range(4))
+    rows = [(5, a), (9, a + " more"), (1, b), (1, b), (None, b), (None, c), (None, c), (2, c + " more"), (3, d), (3, text()),
+            (None, None), (None, ""), (4, " "), (4, " "), (None, text())]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id bigint, text string, row int")
+    kept = sorted(r.row for r in near_duplicates.drop_near_duplicates(docs).collect())
+    # Row 2, 3 or 4 says b; which one is open, as their text is all that tells them apart.
+    assert len({2, 3, 4} & set(kept)) == 1
+    assert [r for r in kept if r not in (2, 3, 4)] == [0, 7, 8, 9, 10, 11, 12, 13, 14]
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abcdefghij", k=6))
@@ -66,6 +80,14 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(corpus(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_count_as_whole_lines_only(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote  Faust?"), (2, "who wrote faust?"), (3, " ")], "item_id bigint, text string")
+    docs = corpus(spark, ["Quiz:\n WHO wrote Faust? \nGoethe\nwho wrote faust?", "I asked who wrote Faust? twice", "\n\n", None])
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.last_word) for r in found) == [(0, 1, 0, 4), (0, 2, 0, 4)]
+    assert {r.doc_id for r in decontamination.drop_leaked(docs, benchmark).collect()} == {1, 2, 3}
+
+
 def test_leaks_cut_at_the_front_or_after_a_stray_piece_are_found():
     rng = random.Random(12)
     text = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(20))
@@ -124,6 +146,15 @@ def test_language_of_held_out_texts(spark):
     assert sum(a == b for a, b in found.values()) >= 0.95 * len(found)
 
 
+def test_learning_reads_whole_texts_and_counts_copies_once(spark):
+    late = "start " * 5000 + "Ende-Wort"
+    rows = [(i, t, "s", "aa") for i, t in enumerate([late] * 50 + ["start neu 12", None, "--"])] + [(60, "x", "s", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert language_id.training_words(docs) == {"aa": ["endewort", "neu", "start"]}
+    assert language_id.training_words(docs, words=1) == {"aa": ["start"]}
+    assert language_id.training_words(docs.limit(0)) == {}
+
+
 def test_automaton_knows_exactly_the_substrings():
     words = ["banana", "bandana", "nab", "abba"]
     automaton = language_id.SuffixAutomaton(words)
