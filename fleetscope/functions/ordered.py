@@ -104,3 +104,17 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, n
     incoming = (df.groupBy(*keys, chunk).agg(F.max(value).alias("_most"))
                 .select(*keys, chunk, F.max("_most").over(earlier).alias("_before")))
     return local.join(incoming, [*keys, chunk]).withColumn(name, F.greatest("_local", "_before")).drop("_local", "_before")
+
+
+def numbered_with_previous(df: DataFrame, keys: Sequence[str], order: str, value: Column, number: str, previous: str, *,
+                           chunk: str = CHUNK_COL) -> DataFrame:
+    """`dense_index` and the row before's ``value`` (NULL on the first row) in one pass."""
+    within = Window.partitionBy(*keys, chunk).orderBy(order)
+    wrapped = F.struct(value.alias("v"))
+    local = df.select("*", F.row_number().over(within).alias("_local"), F.lag(wrapped).over(within).alias("_before"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    incoming = (df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_n"), F.max_by(wrapped, order).alias("_end"))
+                .select(*keys, chunk, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                        F.last("_end").over(earlier).alias("_carried")))
+    return local.join(incoming, [*keys, chunk]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias(number), F.coalesce("_before", "_carried")["v"].alias(previous))
