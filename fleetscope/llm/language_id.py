@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetscope.llm.storage import stored
+
 UNKNOWN = "und"
 # Parsed words to remember per task before starting over.
 REMEMBERED = 400_000
@@ -113,7 +115,8 @@ def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
         F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     turn = Window.partitionBy("lang").orderBy("hash")
     chosen = usable.select("lang", "hash").distinct().withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= texts)
-    sample = usable.join(chosen.drop("turn"), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    # Stored, its size is known before the join, so that Spark needn't shuffle all texts to find a few.
+    sample = usable.join(stored(chosen.drop("turn")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     found = sample.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\s+"))).alias("word"))
     counted = found.select("lang", F.regexp_replace("word", r"\P{L}", "").alias("word")).where("word <> ''").groupBy("lang", "word").count()
     common = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
