@@ -139,6 +139,12 @@ def size_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gw.table_size_samples(read_table(spark, tables_dir, "file_listings"))
 
 
+def compared_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size samples of the days that the growth reports compare; other days' listings aren't read."""
+    listings = read_table(spark, tables_dir, "file_listings")
+    return gw.table_size_samples(gw.listed_on(listings, gw.lookback_days(AS_OF).values()))
+
+
 def table_size_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample all listings into the size history, partitioned by sample date.
 
@@ -153,17 +159,17 @@ def table_size_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size today and at each look-back; top tables by yesterday's size."""
-    return gw.growth_size(size_samples(spark, tables_dir), AS_OF, TOP_N)
+    return gw.growth_size(compared_samples(spark, tables_dir), AS_OF, TOP_N)
 
 
 def growth_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth in MiB since each look-back; top tables by one-day growth."""
-    return gw.growth_delta(size_samples(spark, tables_dir), AS_OF, TOP_N)
+    return gw.growth_delta(compared_samples(spark, tables_dir), AS_OF, TOP_N)
 
 
 def growth_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth as a percent of today's size; top tables by the one-day value."""
-    return gw.growth_percent(size_samples(spark, tables_dir), AS_OF, TOP_N)
+    return gw.growth_percent(compared_samples(spark, tables_dir), AS_OF, TOP_N)
 
 
 def schema_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

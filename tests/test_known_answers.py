@@ -12,6 +12,7 @@ from fleetscope.operators import growth as gw
 from fleetscope.operators import partitions as pt
 from fleetscope.operators import series as se
 from fleetscope.operators import transactions as tx
+from fleetscope.plans import jobs
 
 
 def _growth(spark, rows):
@@ -19,6 +20,15 @@ def _growth(spark, rows):
                                        "table_size decimal(11,2)")
 
 
+def test_growth_reports_read_only_the_days_they_compare(spark, sf001, odd, capsys):
+    for tables in (sf001, odd):
+        samples = jobs.size_samples(spark, tables)
+        for report, metric in ((jobs.growth_size, gw.growth_size), (jobs.growth_delta, gw.growth_delta), (jobs.growth_percent, gw.growth_percent)):
+            assert report(spark, tables).collect() == metric(samples, jobs.AS_OF, jobs.TOP_N).collect()
+    jobs.compared_samples(spark, sf001).explain()
+    assert "GreaterThanOrEqual(listed_at," in capsys.readouterr().out
+
+
 def test_growth_percent_truncates_toward_zero(spark):
     d0, d1 = dt.date(2024, 3, 31), dt.date(2024, 3, 30)
     rows = [("s", d0, "a", "t1", Decimal(200)), ("s", d1, "a", "t1", Decimal(50)),
