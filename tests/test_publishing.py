@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import to_long
 from fleetscope.operators import partitions as pt
-from fleetscope.plans.publish import publish_input, read_published
+from fleetscope.plans.publish import publish_input, publish_partitions, read_published
 from fleetscope.streaming.streams import run_until_caught_up, table_stream
 
 
@@ -27,6 +27,17 @@ def test_days_that_an_input_lost_are_gone(spark, tmp_path):
     assert publish_input(rows.where("false"), table, "/in", ["server", "day"]).collect() == []
 
 
+def test_a_rerun_replaces_its_days_and_leaves_earlier_readers_their_files(spark, tmp_path):
+    table = str(tmp_path / "history")
+    made = lambda *rows: spark.createDataFrame(rows, "day string, size bigint").withColumn("day", F.col("day").cast("date"))
+    content = lambda df: sorted((str(r.day), r.size) for r in df.collect())
+    first = publish_partitions(made(("2024-03-01", 1), ("2024-03-02", 2), (None, 3)), table, "day")
+    second = publish_partitions(made(("2024-03-02", 20), ("2024-03-03", 30)), table, "day")
+    assert content(first) == [("2024-03-01", 1), ("2024-03-02", 2), ("None", 3)]
+    assert content(second) == [("2024-03-01", 1), ("2024-03-02", 20), ("2024-03-03", 30), ("None", 3)]
+    assert content(publish_partitions(made(("2024-03-09", 9)).where("false"), table, "day")) == content(second)
+
+
 def test_streams_read_folders_of_part_files_and_go_on_after_a_restart(spark, tmp_path):
     seen: list[int] = []
 
