@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import to_long
 from fleetscope.operators import partitions as pt
+from fleetscope.plans import jobs
 from fleetscope.plans.publish import publish_input, publish_partitions, read_published
 from fleetscope.streaming.streams import run_until_caught_up, table_stream
 
@@ -38,6 +39,24 @@ def test_a_rerun_replaces_its_days_and_leaves_earlier_readers_their_files(spark,
     assert content(publish_partitions(made(("2024-03-09", 9)).where("false"), table, "day")) == content(second)
 
 
+def test_archive_folders_are_written_by_many_tasks(spark, tmp_path):
+    # A made-up log with one statement in each of 600 hours.
+    hours = spark.range(600).select(F.lit("db1").alias("server"), F.lit("general.log").alias("file"), (F.col("id") + 1).alias("line_no"), F.concat(
+        F.date_format(F.timestamp_seconds(F.lit(1709251200) + F.col("id") * 3600), "yyMMdd HH:mm:ss"), F.lit("\t    7 Query\tSELECT 1")).alias("line"))
+    hours.write.parquet(f"{tmp_path}/in/querylog_lines.parquet")
+    before = spark.conf.get("spark.fleetscope.output.dir")
+    spark.conf.set("spark.fleetscope.output.dir", f"{tmp_path}/out")
+    try:
+        manifest = jobs.log_archive(spark, f"{tmp_path}/in")
+    finally:
+        spark.conf.set("spark.fleetscope.output.dir", before)
+    assert manifest.count() == 600 and manifest.where("not expired").count() == 7
+    files = list((tmp_path / "out" / "log_archive").glob("server=db1/bucket_start=*/part-*"))
+    assert len({f.parent for f in files}) == len(files) == 600
+    # A file's name begins with the number of the task that wrote it.
+    assert len({f.name.split("-")[1] for f in files}) > 4
+
+
 def test_streams_read_folders_of_part_files_and_go_on_after_a_restart(spark, tmp_path):
     seen: list[int] = []
 
