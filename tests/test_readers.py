@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetscope.functions.ordered import carry, line_chunks
+from fleetscope.functions.ordered import carry, line_chunks, with_chunks
 from fleetscope.operators import transactions as tx
-from fleetscope.sources import binlog, general_log
+from fleetscope.sources import binlog, general_log, innodb_status
 
 # Made-up decoded binlog text for the test, in the layout of the decoder's output.
 BINLOG = [
@@ -84,3 +84,27 @@ def test_carry_crosses_chunk_edges(spark):
                  {"n": F.when(F.col("line") == "H", F.col("line_no"))}, forward=False, inclusive=False)
     got_back = {r.line_no: r.n for r in back.collect()}
     assert got_back == {i: (3 if i < 3 else 9 if i < 9 else None) for i in range(1, 21)}
+
+
+def test_carried_values_ignore_repeats_and_cross_chunks(spark):
+    # Marks on some lines of two files; every third line comes twice.
+    marks = {("f", 1): 10, ("f", 8): 80, ("g", 0): 5}
+    rows = [("s", file, n, str(marks.get((file, n), ""))) for file in "fg" for n in range(12)]
+    lines = spark.createDataFrame(rows + rows[::3], "server string, file string, line_no bigint, line string")
+    value = {"mark": F.when(F.col("line") != "", F.col("line").cast("int"))}
+    for forward in (True, False):
+        found = carry(line_chunks(lines, 3), ["server", "file"], "line_no", value, forward=forward, repeated=with_chunks(lines, 3))
+        expected = {}
+        for file in "fg":
+            last = None
+            for n in range(12) if forward else reversed(range(12)):
+                last = expected[file, n] = marks.get((file, n), last)
+        got = [((r.file, r.line_no), r.mark) for r in found.collect()]
+        assert len(got) == 24 and dict(got) == expected
+
+
+def test_log_lines_move_once_to_be_read_in_order(spark):
+    lines = spark.createDataFrame([], "server string, file string, line_no bigint, line string")
+    for marks in (innodb_status.status_line_marks(lines), binlog.binlog_line_marks(lines)):
+        plan = marks._jdf.queryExecution().analyzed().toString()
+        assert plan.count("RepartitionByExpression") == 1
