@@ -217,6 +217,30 @@ def test_chances_of_all_words_after_a_context_add_up_to_one(spark):
     assert abs(chances.agg(F.sum("chance")).first()[0] - 1) < 1e-9
 
 
+def test_scores_agree_however_many_places_share_the_words(spark):
+    # Made-up texts; "the" is so frequent that several places share what follows it.
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice(["the", f"n{rng.randrange(30)}", f"v{rng.randrange(300)}"]) for _ in range(60)) for _ in range(200)]
+    docs = corpus(spark, [*texts, None, texts[0]])
+    one, many = ({r.doc_id: r for r in pitman_yor.score_texts(docs, F.col("doc_id") < 150, place_letters=letters).collect()} for letters in (10**7, 8000))
+    assert one.keys() == many.keys() == set(range(202))
+    for i, row in one.items():
+        assert row[:4] == many[i][:4] and abs(row.base_score - many[i].base_score) < 1e-7
+    held_out = [sum(found[i].score for i in range(150, 200)) for found in (one, many)]
+    assert abs(held_out[0] - held_out[1]) < 0.01 * abs(held_out[0])
+
+
+def test_words_travel_in_few_bytes(spark):
+    # Every word goes to its place with the two before it: 24 bytes as hashes. Made-up words, some frequent and most rare.
+    rng = random.Random(13)
+    docs = corpus(spark, [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(400)) for _ in range(300)])
+    docs = docs.select("doc_id", F.xxhash64("text").alias("same"), F.lit(1).cast("bigint").alias("learned"), "text")
+    deal = pitman_yor.deal_for(docs, 100_000)
+    sizes = [F.length(x) for x in ("doc", "n", "names", *pitman_yor.GRAM)]
+    sent = pitman_yor.text_blocks(docs, deal).agg(F.sum(sum(sizes[1:], sizes[0]))).first()[0]
+    assert deal.places > 3 and sent < 9 * 300 * 401
+
+
 def test_texts_settle_their_language_and_gibberish_is_left_out(spark):
     # Two made-up languages; some labels are wrong or missing, and some texts are random letters.
     rng = random.Random(14)
