@@ -39,8 +39,8 @@ BURN_IN, DRAWS = 3, 4
 # The word that ends every text; no real word is empty. Before the first word stands START.
 END = b""
 START = 0
-# Letters of text whose words one place holds, and words that a task packs at once.
-PLACE_LETTERS, BLOCK_WORDS = 12_000_000, 3_000_000
+# Letters of text whose words one place holds, words that a task packs at once, and texts that it cuts into words at once.
+PLACE_LETTERS, BLOCK_WORDS, CUT_AT_ONCE = 12_000_000, 3_000_000, 250
 # So many frequent words are known to all tasks by their number; blocks name the others.
 COMMON = 2**16
 # Sums of logarithms travel as whole numbers of this unit, so their order doesn't matter.
@@ -87,8 +87,8 @@ def grams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``before_2, before_1, word`` for every word and the end of each text, to be counted for `gram_chances`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, text_grams(batch.column(0)[start:start + 1000].to_pylist())[1])], GRAM)
+            for start in range(0, batch.num_rows, CUT_AT_ONCE):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, text_grams(batch.column(0)[start:start + CUT_AT_ONCE].to_pylist())[1])], GRAM)
 
     return docs.select(text).mapInArrow(run, ", ".join(f"{n} bigint" for n in GRAM))
 
@@ -135,7 +135,7 @@ def text_blocks(docs: DataFrame, deal: Deal) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks are numbered within their task.
         block, held, words = TaskContext.get().partitionId() << 32, [], 0
-        for part in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
+        for part in (batch.slice(start, CUT_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, CUT_AT_ONCE)):
             held.append((part.select(["doc_id", "same", "learned"]), *text_grams(part.column("text").to_pylist())))
             words += held[-1][2].shape[1]
             if words >= BLOCK_WORDS:
@@ -148,7 +148,9 @@ def text_blocks(docs: DataFrame, deal: Deal) -> DataFrame:
         keys, sizes = pa.Table.from_batches([x[0] for x in held]), np.concatenate([x[1] for x in held])
         own = [keys["doc_id"].to_pylist(), keys["same"].to_pylist(), sizes.tolist()]
         n, doc = np.repeat(keys["learned"].to_numpy(), sizes), np.repeat(np.arange(len(sizes)), sizes)
-        return dealt(np.concatenate([x[2] for x in held], axis=1), n, doc, own, block, deal)
+        rows = np.concatenate([x[2] for x in held], axis=1)
+        held.clear()
+        return dealt(rows, n, doc, own, block, deal)
 
     return docs.mapInArrow(run, BLOCK)
 
@@ -181,21 +183,25 @@ class Place:
         names, rare = in_a_row(blocks["names"])
         common = len(deal.common)
         self.names, number = np.unique(np.concatenate([deal.common, names]), return_inverse=True)
-        n, self.sizes = in_a_row(blocks["n"])
+        self.sizes = in_a_row(blocks["n"])[1]
 
         def numbers(column: str) -> np.ndarray:
             values = in_a_row(blocks[column])[0]
-            return number[np.where(values < common, values, values + np.repeat(np.cumsum(rare) - rare, self.sizes))]
+            values += np.repeat(np.cumsum(rare) - rare, self.sizes) * (values >= common)
+            return number[values]
 
         count = max(len(self.names), 1)
         self.pairs, pair = np.unique(numbers("before_1") * count + numbers("before_2"), return_inverse=True)
-        rows, self.row = np.unique(pair * count + numbers("word"), return_inverse=True)
+        pair *= count
+        pair += numbers("word")
+        rows, self.row = np.unique(pair, return_inverse=True)
+        del pair
         self.pair, self.word = np.divmod(rows, count)
         shorter, up = np.unique(self.pairs[self.pair] // count * count + self.word, return_inverse=True)
         before, word = np.divmod(shorter, count)
         self.words, top = np.unique(word, return_inverse=True)
         self.up, self.contexts = [up, top], [self.pair, before, np.zeros(len(self.words), np.int64)]
-        self.n = np.bincount(self.row, n, len(rows))
+        self.n = np.bincount(self.row, in_a_row(blocks["n"])[0], len(rows))
         # What the owners gather: each word, and each row of the restaurants that several places share.
         self.shared = np.flatnonzero(np.isin(self.names[before], deal.hot))
         context = np.searchsorted(deal.hot, self.names[before[self.shared]]) + 1

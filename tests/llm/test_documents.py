@@ -220,13 +220,13 @@ def test_chances_of_all_words_after_a_context_add_up_to_one(spark):
 def test_scores_agree_however_many_places_share_the_words(spark):
     # Made-up texts; "the" is so frequent that several places share what follows it.
     rng = random.Random(12)
-    texts = [" ".join(rng.choice(["the", f"n{rng.randrange(30)}", f"v{rng.randrange(300)}"]) for _ in range(60)) for _ in range(200)]
+    texts = [" ".join(rng.choice(["the", f"n{rng.randrange(30)}", f"v{rng.randrange(300)}"]) for _ in range(60)) for _ in range(600)]
     docs = corpus(spark, [*texts, None, texts[0]])
-    one, many = ({r.doc_id: r for r in pitman_yor.score_texts(docs, F.col("doc_id") < 150, place_letters=letters).collect()} for letters in (10**7, 8000))
-    assert one.keys() == many.keys() == set(range(202))
+    one, many = ({r.doc_id: r for r in pitman_yor.score_texts(docs, F.col("doc_id") < 500, place_letters=letters).collect()} for letters in (10**7, 24000))
+    assert one.keys() == many.keys() == set(range(602)) and one[0].train_tokens == 500 * 61
     for i, row in one.items():
         assert row[:4] == many[i][:4] and abs(row.base_score - many[i].base_score) < 1e-7
-    held_out = [sum(found[i].score for i in range(150, 200)) for found in (one, many)]
+    held_out = [sum(found[i].score for i in range(500, 600)) for found in (one, many)]
     assert abs(held_out[0] - held_out[1]) < 0.01 * abs(held_out[0])
 
 
